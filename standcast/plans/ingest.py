@@ -132,9 +132,12 @@ def load_export(spark: SparkSession, raw: DataFrame, export: str, warehouse: str
     converted = convert_export(raw, table).cache()
     verdicts = file_verdicts(converted).cache()
     done = loaded_files(spark, warehouse, table)
-    todo = verdicts.where("accepted").join(done, "export_file", "left_anti").select("export_file")
-    rows = accepted_rows(converted, table, verdicts, keep_source=True).join(
-        todo, "export_file", "left_semi")
+    # The names of the files to load now, fixed before the ledger changes (one row per file).
+    names = [r["export_file"] for r in verdicts.where("accepted").join(
+        done, "export_file", "left_anti").select("export_file").collect()]
+    todo = spark.createDataFrame([(n,) for n in names], "export_file string")
+    rows = accepted_rows(converted, table, verdicts, keep_source=True).where(
+        F.col("export_file").isin(names))
     (with_event_date(rows, spec.event_time).withColumnRenamed("export_file", SOURCE_PARTITION)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION_COLUMN, SOURCE_PARTITION).parquet(table_path(warehouse, table)))
@@ -143,9 +146,8 @@ def load_export(spark: SparkSession, raw: DataFrame, export: str, warehouse: str
      .partitionBy("export_file").parquet(table_path(warehouse, f"{table}_quarantine")))
     todo.write.mode("append").parquet(f"{warehouse.rstrip('/')}/{LEDGER}_{table}.parquet")
     report = load_report(converted, EXPORT_KIND[export])
-    result = report.join(todo.withColumn("_new", F.lit(True)), "export_file", "left").withColumn(
-        "rows_appended", F.when(F.col("_new"), F.col("rows_appended")).otherwise(F.lit(0))
-    ).drop("_new")
+    result = report.withColumn("rows_appended", F.when(F.col("export_file").isin(names),
+                                                       F.col("rows_appended")).otherwise(F.lit(0)))
     out = spark.createDataFrame(result.collect(), result.schema)
     converted.unpersist()
     verdicts.unpersist()

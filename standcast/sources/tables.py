@@ -14,6 +14,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from standcast.functions.clock import as_instant, instant_lit
 from standcast.schemas import TABLES
@@ -56,7 +57,7 @@ def read_table(spark: SparkSession, root: str, name: str,
     if not table_exists(spark, root, name):
         return spark.createDataFrame([], spec.schema).select(*wanted)
     if _is_partitioned(spark, path):
-        schema = spec.schema.add(PARTITION_COLUMN, "date")
+        schema = StructType(list(spec.schema.fields) + [StructField(PARTITION_COLUMN, DateType())])
         df = spark.read.schema(schema).parquet(path)
         keep = list(wanted) + ([PARTITION_COLUMN] if PARTITION_COLUMN not in wanted else [])
         return df.select(*keep)
