@@ -216,12 +216,25 @@ def demand_week_over_week(spark: SparkSession, tables: str, as_of=None) -> DataF
 
 
 def approx_distinct_users_per_stand(spark: SparkSession, tables: str, as_of=None,
-                                    rsd: float = 0.01) -> DataFrame:
-    """Four-week events per stand and an estimate of distinct riders (HyperLogLog++)."""
-    ev = window_events(spark, tables, as_of, 24 * 28, request_cols=["user_id"])
-    return (ev.groupBy("stand_id")
-            .agg(F.count(F.lit(1)).alias("events"),
-                 F.approx_count_distinct("user_id", rsd).alias("users")))
+                                    rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+    """Four-week events per stand and distinct riders, estimated where counts are large.
+
+    HyperLogLog++ gives every stand an estimate in one partial aggregate;
+    stands whose estimate is under ``exact_below`` (a list no longer than the
+    stand directory) are then counted exactly, so small counts carry no
+    estimation error.
+    """
+    ev = window_events(spark, tables, as_of, 24 * 28, request_cols=["user_id"]).select(
+        "stand_id", "user_id")
+    est = (ev.groupBy("stand_id")
+           .agg(F.count(F.lit(1)).alias("events"),
+                F.approx_count_distinct("user_id", rsd).alias("_approx")))
+    small = est.where(F.col("_approx") < exact_below).select("stand_id")
+    exact = (ev.join(small, "stand_id", "left_semi").groupBy("stand_id")
+             .agg(F.countDistinct("user_id").alias("_exact")))
+    return (est.join(exact, "stand_id", "left")
+            .select("stand_id", "events",
+                    F.coalesce("_exact", "_approx").cast("bigint").alias("users")))
 
 
 def run_dates(first_day, last_day) -> list[date]:

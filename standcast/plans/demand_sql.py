@@ -143,3 +143,7 @@ SELECT CAST(floor(start_latitude * 100.0) AS INTEGER) AS lat_cell,
        {band('hour(requested_at)')} AS time_zone, COUNT(*) AS requests,
        COUNT(DISTINCT user_id) AS users
 FROM dispatch_request WHERE {BOX} GROUP BY ALL"""
+
+APPROX_DISTINCT_USERS_PER_STAND_EXACT_SQL = f"""
+SELECT stand_id, COUNT(*) AS events, COUNT(DISTINCT user_id) AS users
+FROM ({events("2026-05-31 17:00:00", extra=", r.user_id")}) GROUP BY stand_id"""

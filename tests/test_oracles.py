@@ -70,3 +70,19 @@ def _folders():
 def test_query_matches_reference_sql(spark, query, sql, folder):
     tables = folder if os.path.isabs(folder) else os.path.join(data_root(), folder)
     assert_matches(query(spark, tables), tables, sql)
+
+
+def test_distinct_users_within_tolerance(spark, sf001):
+    """Estimated riders per stand lie within 5% of the exact count, exactly below 100."""
+    from tests.oracle import duckdb_rows
+    got = {r.stand_id: (r.events, r.users)
+           for r in demand.approx_distinct_users_per_stand(spark, sf001).collect()}
+    want = {r[0]: (r[1], r[2]) for r in duckdb_rows(
+        sf001, demand_sql.APPROX_DISTINCT_USERS_PER_STAND_EXACT_SQL)}
+    assert got.keys() == want.keys()
+    for stand, (events, users) in want.items():
+        assert got[stand][0] == events
+        if users < 100:
+            assert got[stand][1] == users
+        else:
+            assert abs(got[stand][1] - users) <= 0.05 * users
