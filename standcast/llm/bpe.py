@@ -90,15 +90,13 @@ class BytePairs:
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text."""
-        ids = []
-        for part in self._split(text):
-            raw = part.encode("utf-8", "replace")
-            number = self._whole.find(raw)
-            if number is None:
-                ids += self.merge(raw)
-            else:
-                ids.append(self._listed_ranks[number])
-        return ids
+        return [i for part in self._split(text) for i in self.encode_part(part)]
+
+    def encode_part(self, part: str) -> list[int]:
+        """The ids of one part of a text as the pattern splits it."""
+        raw = part.encode("utf-8", "replace")
+        number = self._whole.find(raw)
+        return self.merge(raw) if number is None else [self._listed_ranks[number]]
 
     def merge(self, raw: bytes) -> list[int]:
         """Join neighbouring parts, lowest rank and then leftmost first, and return their ids."""
@@ -138,7 +136,7 @@ class BytePairs:
 @lru_cache(maxsize=2)
 def _coder(path: str) -> tuple[BytePairs, WordEncoder]:
     pairs = BytePairs(path)
-    return pairs, WordEncoder(pairs.encode, spaces=True)
+    return pairs, WordEncoder(pairs.encode, pairs.encode_part, spaces=True)
 
 
 def encode_texts(docs: DataFrame, ranks: str, id_col: str = "doc_id",

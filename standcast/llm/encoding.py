@@ -16,26 +16,32 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words remembered in each of two generations by a worker, and the longest of them.
-REMEMBERED_WORDS = 350_000
+REMEMBERED_WORDS = 600_000
 REMEMBERED_CHARS = 64
 IDS = np.dtype("<u4")
 
 
-def _is_word(text: str) -> bool:
-    return text.split() == [text]
+#: Words of visible ASCII characters, but for the apostrophe, and accented Latin letters.
+PLAIN_WORD = re.compile("[!-&(-~À-ÖØ-öø-ÿ]+")
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 
 
 class WordEncoder:
-    """Encodes texts to little-endian 32-bit ids through ``encode``, word by word.
+    """Encodes texts to little-endian 32-bit ids, word by word.
 
-    ``encode`` turns text into ids.  ``spaces`` says that it keeps white space:
-    a word then takes the single space or line break before it along.  Texts
-    with other white space are encoded as a whole.
+    ``encode`` turns any text into ids, and ``merge`` one part of a word: a run
+    of letters, digits or other characters.  ``spaces`` says that the tokenizer
+    keeps white space: a word then takes the single space or line break before
+    it along, and texts with other white space are encoded as a whole.
+    Otherwise digits are parts of their own.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]], spaces: bool) -> None:
-        self._encode = encode
-        self._spaces = spaces
+    def __init__(self, encode: Callable[[str], list[int]], merge: Callable[[str], list[int]],
+                 spaces: bool) -> None:
+        self._encode, self._merge, self._spaces = encode, merge, spaces
+        digits = "[0-9]+" if spaces else "[0-9]"
+        self._parts = re.compile(f"[{LETTERS}]+|{digits}|[^{LETTERS}0-9]+").findall
+        self._tails: dict[str, bytes] = {}
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
@@ -50,10 +56,9 @@ class WordEncoder:
         words = text.replace("\n", " \n" if self._spaces else " ").split(" ")
         first = b""
         if self._spaces:
-            start = words.pop(0)
-            if not _is_word(start):
+            first = self._word(words.pop(0), "")
+            if not first:
                 return self.whole(text)
-            first = self.whole(start)
         known = self._known
         try:
             return first + b"".join([known[w] for w in words])
@@ -65,13 +70,15 @@ class WordEncoder:
         for word in new:
             ids = self._older.get(word)
             if ids is None:
-                bare = word[1:] if self._spaces and word[:1] == "\n" else word
-                if not _is_word(bare) and (self._spaces or bare):
-                    return self.whole(text)
-                if self._spaces and bare is word:
-                    ids = self.whole(" " + word)
+                if not self._spaces:
+                    ids = self._word(word, "") if word else b""
+                elif word[:1] == "\n":
+                    ids = self._word(word[1:], "")
+                    ids = ids and self.whole("\n") + ids
                 else:
-                    ids = self.whole(word[:len(word) - len(bare)]) + self.whole(bare)
+                    ids = self._word(word, " ")
+                if not ids and (word or self._spaces):
+                    return self.whole(text)
             known[word] = ids
         ids = first + b"".join([known[w] for w in words])
         for word in new:
@@ -79,10 +86,23 @@ class WordEncoder:
                 del known[word]
         return ids
 
-
-#: Words of visible ASCII characters, but for the apostrophe, and accented Latin letters.
-PLAIN_WORD = re.compile(" ?[!-&(-~À-ÖØ-öø-ÿ]+")
-LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+    def _word(self, word: str, space: str) -> bytes:
+        """The ids of a word after ``space``; none if it isn't a word without white space."""
+        if not PLAIN_WORD.fullmatch(word):
+            return self.whole(space + word) if word.split() == [word] else b""
+        head, *tails = self._parts(word)
+        if not tails:
+            return array("I", self._merge(space + head)).tobytes()
+        ids = self._known.get(head) if space or not self._spaces else None
+        if ids is None:
+            ids = array("I", self._merge(space + head)).tobytes()
+        for tail in tails:
+            if tail not in self._tails:
+                if len(self._tails) > REMEMBERED_WORDS:
+                    self._tails.clear()
+                self._tails[tail] = array("I", self._merge(tail)).tobytes()
+            ids += self._tails[tail]
+        return ids
 
 
 def byte_letters() -> dict[int, str]:
@@ -108,21 +128,19 @@ def library_encoder(path: str) -> WordEncoder:
     """
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    merge, letters = tokenizer.model.tokenize, byte_letters()
+    tokenize, letters = tokenizer.model.tokenize, byte_letters()
 
     def encode(text: str) -> list[int]:
         return tokenizer.encode(text, add_special_tokens=False).ids
 
     spaces = bool(encode(" \n"))
-    space = " ?" if spaces else ""
-    digits = "[0-9]+" if spaces else "[0-9]"
-    parts = re.compile(f"{space}[{LETTERS}]+|{space}{digits}|{space}[^{LETTERS}0-9 ]+").findall
-
-    def encode_word(text: str) -> list[int]:
-        if not PLAIN_WORD.fullmatch(text):
-            return encode(text)
-        text = text if spaces else text.lower()
-        return [token.id for part in parts(text)
-                for token in merge(part.encode().decode("latin-1").translate(letters))]
-
-    return WordEncoder(encode_word, spaces)
+
+    def merge(part: str) -> list[int]:
+        part = part if spaces else part.lower()
+        if part.isascii():
+            part = part.replace(" ", letters[32])
+        else:
+            part = part.encode().decode("latin-1").translate(letters)
+        return [token.id for token in tokenize(part)]
+
+    return WordEncoder(encode, merge, spaces)
