@@ -26,6 +26,25 @@ PLAIN_WORD = re.compile("[!-&(-~À-ÖØ-öø-ÿ]+")
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 
 
+class _Irregular(ValueError):
+    """A text has white space that its words don't account for."""
+
+
+class _Memory(dict):
+    """Ids of words; a new word is looked up in the older memory or encoded."""
+
+    def __init__(self, encode: Callable[[str], bytes], older: dict[str, bytes]) -> None:
+        super().__init__()
+        self._encode = encode
+        self.older = older
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word) or self._encode(word)
+        if len(word) <= REMEMBERED_CHARS:
+            self[word] = ids
+        return ids
+
+
 class WordEncoder:
     """Encodes texts to little-endian 32-bit ids, word by word.
 
@@ -42,8 +61,7 @@ class WordEncoder:
         digits = "[0-9]+" if spaces else "[0-9]"
         self._parts = re.compile(f"[{LETTERS}]+|{digits}|[^{LETTERS}0-9]+").findall
         self._tails: dict[str, bytes] = {}
-        self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self._known = _Memory(self._placed_word, {})
 
     def whole(self, text: str) -> bytes:
         """The ids of a text that is encoded at once."""
@@ -53,43 +71,31 @@ class WordEncoder:
         """The ids of a text; none if it is null."""
         if not text:
             return b""
-        words = text.replace("\n", " \n" if self._spaces else " ").split(" ")
-        first = b""
-        if self._spaces:
-            first = self._word(words.pop(0), "")
-            if not first:
-                return self.whole(text)
+        if len(self._known) > REMEMBERED_WORDS:
+            self._known.older = {}
+            self._known = _Memory(self._placed_word, self._known)
         known = self._known
+        words = text.replace("\n", " \n" if self._spaces else " ").split(" ")
         try:
-            return first + b"".join([known[w] for w in words])
-        except KeyError:
-            new = set(words).difference(known)
-        if len(known) > REMEMBERED_WORDS:
-            self._older, self._known = known, {}
-            known, new = self._known, set(words)
-        for word in new:
-            ids = self._older.get(word)
-            if ids is None:
-                if not self._spaces:
-                    ids = self._word(word, "") if word else b""
-                elif word[:1] == "\n":
-                    ids = self._word(word[1:], "")
-                    ids = ids and self.whole("\n") + ids
-                else:
-                    ids = self._word(word, " ")
-                if not ids and (word or self._spaces):
-                    return self.whole(text)
-            known[word] = ids
-        ids = first + b"".join([known[w] for w in words])
-        for word in new:
-            if len(word) > REMEMBERED_CHARS:
-                del known[word]
-        return ids
+            first = self._word(words.pop(0), "") if self._spaces else b""
+            return first + b"".join([known[word] for word in words])
+        except _Irregular:
+            return self.whole(text)
+
+    def _placed_word(self, word: str) -> bytes:
+        """The ids of a word and of the space or line break before it, if that counts."""
+        if not self._spaces:
+            return self._word(word, "") if word else b""
+        if word[:1] == "\n":
+            return self.whole("\n") + self._word(word[1:], "")
+        return self._word(word, " ")
 
     def _word(self, word: str, space: str) -> bytes:
-        """The ids of a word after ``space``; none if it isn't a word without white space."""
+        """The ids of a word after ``space``."""
         if not PLAIN_WORD.fullmatch(word):
-            return self.whole(space + word) if word.split() == [word] else b""
+            if word.split() != [word]:
+                raise _Irregular
+            return self.whole(space + word)
         head, *tails = self._parts(word)
         if not tails:
             return array("I", self._merge(space + head)).tobytes()

@@ -147,7 +147,7 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                             pa.schema([("doc_id", pa.int64()), ("start", pa.int64()),
                                        ("ids", pa.binary())]))
 
-    return (placed.repartition(F.col("file"))
+    return (placed.repartition(max(1, files.count()), "file")
             .mapInArrow(read, "doc_id long, start long, ids binary"))
 
 

@@ -175,7 +175,7 @@ def read_archives(files: DataFrame, folder: str) -> DataFrame:
                         rows = []
             yield _record_batch(rows)
 
-    return files.select("file").repartition(F.col("file")).mapInArrow(
+    return files.select("file").repartition(max(1, files.count()), "file").mapInArrow(
         read, "origin string, segment int, total long, kind string, refers_to string, "
               "digest string, block binary")
 
