@@ -27,8 +27,8 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 SEQUENCE_TOKENS = 4096
 #: Patterns hold at most so many documents, whose lengths count in so many steps of a sequence.
-PATTERN_DOCS = 4
-PATTERN_STEPS = 64
+PATTERN_DOCS = 3
+PATTERN_STEPS = 128
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = END_ID,
