@@ -22,10 +22,10 @@ from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, Strin
 
 from standcast.settings import NULL_TOKENS
 
-INTEGER_TEXT = r"^[+-]?[0-9]+(\.0+)?$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_TEXT = r"^[+-]?[0-9]+(\.0+)?\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 TIME_TEXT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
-             r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$")
+             r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z")
 
 
 def _col(c: Column | str) -> Column:
@@ -47,7 +47,7 @@ def present(raw: Column | str) -> Column:
 def to_integer(raw: Column | str, dtype: DataType = LongType()) -> tuple[Column, Column]:
     """Integer text (``12``, ``-3``, ``12400.0``) to ``dtype``; out-of-range text fails."""
     text = present(raw)
-    digits = F.regexp_replace(text, r"\.0+$", "")
+    digits = F.regexp_replace(text, r"\.0+\z", "")
     value = F.when(text.rlike(INTEGER_TEXT), digits.try_cast(dtype))
     return value, text.isNull() | value.isNotNull()
 
@@ -88,16 +88,11 @@ def convert(raw: Column | str, dtype: DataType) -> tuple[Column, Column]:
 
 
 def is_valid_json(text: Column | str) -> Column:
-    """True when the text parses as one complete JSON value.
+    """True when the text is one complete JSON value; names may repeat in an object.
 
-    ``try_parse_json`` runs in the JVM; the extra test rejects text that
-    continues after a closed top-level object or array, which the parser
-    would otherwise ignore.
+    The parser ignores what follows a complete value, so the text must also
+    parse as the only element of an array and as the only member of an object.
     """
     text = _col(text)
-    trimmed = F.trim(text)
-    first, last = F.substring(trimmed, 1, 1), F.substring(trimmed, -1, 1)
-    closed = (F.when(first == "{", last == "}")
-               .when(first == "[", last == "]")
-               .otherwise(F.lit(True)))
-    return F.try_parse_json(text).isNotNull() & closed
+    inside = [F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit('{"v":'), text, F.lit("}"))]
+    return F.try_parse_json(inside[0]).isNotNull() & F.try_parse_json(inside[1]).isNotNull()

@@ -37,6 +37,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from standcast.functions.geo import haversine_km
+from standcast.session import materialise
 from standcast.settings import EARTH_RADIUS_KM
 
 # The coarse level's cells are this many times the fine level's; a globe-sized level follows.
@@ -47,7 +48,7 @@ GLOBE_CELL = 360.0
 CELL_SPACINGS = 1.5
 MIN_CELL, MAX_CELL = 0.0005, 1.0
 
-# Largest stand directory indexed by broadcast (each stand is listed 9 times).
+# Larger stand directories are joined by a shuffle (each stand is listed 9 times).
 MAX_BROADCAST_STANDS = 200_000
 
 _OFFSETS = [(di, dj) for di in (-1, 0, 1) for dj in (-1, 0, 1)]
@@ -175,18 +176,15 @@ def nearest_stand(points: DataFrame, stands: DataFrame, lat: str = "start_latitu
     if stats["n_located"] == 0:
         return (base.withColumn(stand_col, F.lit(stats["min_id"]).cast("string"))
                 .withColumn(dist_col, F.lit(None).cast("double")))
-    if stats["n_located"] > max_broadcast_stands:
-        raise ValueError(
-            f"stand directory has {stats['n_located']} located stands; the grid index "
-            f"is broadcast up to {max_broadcast_stands} (raise max_broadcast_stands)")
-
     located = stands.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     fine = levels[0] if levels else fine_cell_size(stats)
     coarse = levels[1] if levels and len(levels) > 1 else fine * COARSE_FACTOR
 
     # Fine level, row by row: one broadcast hash join on the point's cell.
-    first = _search_level(base, lat, lon, _grid_index(located, fine), fine,
-                          broadcast=True, exact_stop=True)
+    # Written once, so the points left over don't repeat the work behind the input.
+    small = stats["n_located"] <= max_broadcast_stands
+    first = materialise(_search_level(base, lat, lon, _grid_index(located, fine), fine,
+                                      broadcast=small, exact_stop=True), "nearest-stand")
     resolved = first.where("_ok").select(
         *cols, F.col("_best.id").alias(stand_col), F.col("_best.d").alias(dist_col))
     pending_rows = first.where(~F.col("_ok")).select(*cols)
@@ -195,10 +193,10 @@ def nearest_stand(points: DataFrame, stands: DataFrame, lat: str = "start_latitu
     # level (whose cells hold every stand); CASE WHEN evaluates only the branch used.
     points_left = pending_rows.select(F.col(lat).alias("_lat"), F.col(lon).alias("_lon")).distinct()
     step = _search_level(points_left, "_lat", "_lon", _grid_index(located, coarse), coarse,
-                         broadcast=True, exact_stop=True)
+                         broadcast=small, exact_stop=True)
     step = step.withColumnRenamed("_best", "_best1").withColumnRenamed("_ok", "_ok1")
     globe = _grid_index(located, GLOBE_CELL).where(F.col("_gi").isin(-1, 0) & F.col("_gj").isin(-1, 0))
-    step = _search_level(step, "_lat", "_lon", globe, GLOBE_CELL, broadcast=True, exact_stop=False,
+    step = _search_level(step, "_lat", "_lon", globe, GLOBE_CELL, broadcast=small, exact_stop=False,
                          lazy_after="_ok1")
     # NaN coordinates have no cell: every distance is NaN, so the smallest id wins.
     nan_best = F.struct(F.lit(float("nan")).alias("d"), F.lit(stats["min_located_id"]).alias("id"))

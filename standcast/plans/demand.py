@@ -86,7 +86,7 @@ def district_demand(spark: SparkSession, tables: str, as_of=None, tz: str = "UTC
     """Four weeks of demand rolled up to districts (NULL district is one group)."""
     ev = window_events(spark, tables, as_of, 24 * 28, tz)
     districts = read_table(spark, tables, "taxi_stands", ["id", "district"])
-    joined = ev.join(F.broadcast(districts), ev["stand_id"] == districts["id"], "left")
+    joined = ev.join(districts, ev["stand_id"] == districts["id"], "left")
     return (joined.groupBy("district", "day_of_week", "time_zone")
             .agg(F.count(F.lit(1)).alias("demand"),
                  F.countDistinct("stand_id").alias("stands")))
@@ -215,26 +215,16 @@ def demand_week_over_week(spark: SparkSession, tables: str, as_of=None) -> DataF
             .withColumn("change", F.col("this_week") - F.col("last_week")))
 
 
-def approx_distinct_users_per_stand(spark: SparkSession, tables: str, as_of=None,
-                                    rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Four-week events per stand and distinct riders, estimated where counts are large.
+def approx_distinct_users_per_stand(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
+    """Four-week events and distinct riders per stand.
 
-    HyperLogLog++ gives every stand an estimate in one partial aggregate;
-    stands whose estimate is under ``exact_below`` (a list no longer than the
-    stand directory) are then counted exactly, so small counts carry no
-    estimation error.
+    Events are first counted per stand and rider, then per stand, so no task
+    holds a busy stand's riders and the number is exact.
     """
-    ev = window_events(spark, tables, as_of, 24 * 28, request_cols=["user_id"]).select(
-        "stand_id", "user_id")
-    est = (ev.groupBy("stand_id")
-           .agg(F.count(F.lit(1)).alias("events"),
-                F.approx_count_distinct("user_id", rsd).alias("_approx")))
-    small = est.where(F.col("_approx") < exact_below).select("stand_id")
-    exact = (ev.join(small, "stand_id", "left_semi").groupBy("stand_id")
-             .agg(F.countDistinct("user_id").alias("_exact")))
-    return (est.join(exact, "stand_id", "left")
-            .select("stand_id", "events",
-                    F.coalesce("_exact", "_approx").cast("bigint").alias("users")))
+    ev = window_events(spark, tables, as_of, 24 * 28, request_cols=["user_id"])
+    pairs = ev.groupBy("stand_id", "user_id").agg(F.count(F.lit(1)).alias("events"))
+    return pairs.groupBy("stand_id").agg(F.sum("events").alias("events"),
+                                         F.count("user_id").alias("users"))
 
 
 def run_dates(first_day, last_day) -> list[date]:

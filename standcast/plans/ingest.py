@@ -25,12 +25,10 @@ from standcast.operators.conversion import (EXPORT_KIND, EXPORT_TABLE, accepted_
                                             convert_export, export_violations, file_verdicts,
                                             load_report)
 from standcast.schemas import TABLES
-from standcast.session import prepare_session
-from standcast.sources.tables import (PARTITION_COLUMN, read_table, table_exists, table_path,
-                                      with_event_date)
+from standcast.session import materialise, prepare_session
+from standcast.sources.tables import read_table, table_exists, table_path, write_load
 
 LEDGER = "_loaded_exports"
-SOURCE_PARTITION = "load_file"
 
 
 def converted_export(spark: SparkSession, tables: str, export: str) -> DataFrame:
@@ -120,38 +118,29 @@ def loaded_files(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
 def load_export(spark: SparkSession, raw: DataFrame, export: str, warehouse: str) -> DataFrame:
     """Append the accepted, not yet loaded files of an export to their table.
 
-    Rows go to ``<warehouse>/<table>.parquet`` partitioned by the UTC day of
-    the event time and then by source file, written with dynamic partition
-    overwrite: a rerun after a stop rewrites the same partitions instead of
+    The file's name is the load id of its rows in ``<warehouse>/<table>.parquet``: a rerun after a stop rewrites the same partitions instead of
     appending the file twice.  Violating lines go to the quarantine table
     ``<table>_quarantine``.  Returns the per-file report.
     """
     prepare_session(spark)
     table = EXPORT_TABLE[export]
-    spec = TABLES[table]
-    converted = convert_export(raw, table).cache()
-    verdicts = file_verdicts(converted).cache()
+    converted = materialise(convert_export(raw, table), "converted-export")
+    verdicts = file_verdicts(converted)
     done = loaded_files(spark, warehouse, table)
-    # The names of the files to load now, fixed before the ledger changes (one row per file).
-    names = [r["export_file"] for r in verdicts.where("accepted").join(
-        done, "export_file", "left_anti").select("export_file").collect()]
-    todo = spark.createDataFrame([(n,) for n in names], "export_file string")
-    rows = accepted_rows(converted, table, verdicts, keep_source=True).where(
-        F.col("export_file").isin(names))
-    (with_event_date(rows, spec.event_time).withColumnRenamed("export_file", SOURCE_PARTITION)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION_COLUMN, SOURCE_PARTITION).parquet(table_path(warehouse, table)))
-    quarantine = export_violations(converted)
-    (quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("export_file").parquet(table_path(warehouse, f"{table}_quarantine")))
+    # Fixed before the ledger changes: the files to load now.
+    todo = materialise(verdicts.where("accepted").join(done, "export_file", "left_anti")
+                       .select("export_file"), "files-to-load")
+    rows = accepted_rows(converted, table, verdicts, keep_source=True)
+    write_load(rows.join(todo, "export_file", "left_semi"), warehouse, table, F.col("export_file"))
+    (export_violations(converted).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("export_file")
+     .parquet(table_path(warehouse, f"{table}_quarantine")))
     todo.write.mode("append").parquet(f"{warehouse.rstrip('/')}/{LEDGER}_{table}.parquet")
     report = load_report(converted, EXPORT_KIND[export])
-    result = report.withColumn("rows_appended", F.when(F.col("export_file").isin(names),
-                                                       F.col("rows_appended")).otherwise(F.lit(0)))
-    out = spark.createDataFrame(result.collect(), result.schema)
-    converted.unpersist()
-    verdicts.unpersist()
-    return out
+    now = todo.withColumn("now", F.lit(True))
+    return report.join(now, "export_file", "left").withColumn(
+        "rows_appended", F.when(F.col("now"), F.col("rows_appended")).otherwise(F.lit(0))
+    ).select(*report.columns)
 
 
 def merge_dispatch_state(spark: SparkSession, tables: str, state_path: str) -> None:

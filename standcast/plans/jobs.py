@@ -7,37 +7,42 @@ job reads the union of both and writes only to the warehouse.
 
 from __future__ import annotations
 
-import json
+import logging
 from datetime import datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from standcast.functions.clock import as_date, as_instant, day_start, window_start
 from standcast.operators.demand import count_demand, demand_events
-from standcast.operators.weights import stamp_weights
 from standcast.plans.demand import backfill_events, run_dates
-from standcast.plans.history import _records, latest_run_rows
+from standcast.plans.history import _records, latest_run_rows, restore_weight_snapshot
 from standcast.plans.ingest import load_export
-from standcast.plans.weights import train_cells, weights_from_predictions
+from standcast.plans.weights import (held_out_metrics, train_cells, train_stand_weights_28d,
+                                     weights_from_predictions)
 from standcast.schemas import BACKFILL_DEMAND, TABLES
-from standcast.session import prepare_session, scratch_path
-from standcast.sources.tables import (append_daily, overwrite_days, read_table, replace_snapshot,
-                                      table_exists, table_path)
+from standcast.session import materialise, prepare_session, scratch_path
+from standcast.sources.tables import (append_daily, read_table, replace_snapshot, scan_time_range,
+                                      table_exists, write_load)
+
+log = logging.getLogger(__name__)
 
 DAILY_RUN_AS_OF = datetime(2026, 7, 1, 17, 0, 0)
 
 
-def read_union(spark: SparkSession, roots: list[str], name: str, columns=None) -> DataFrame:
-    """A table read from several roots (stored history plus new loads)."""
-    parts = [read_table(spark, r, name, columns) for r in roots
-             if r and table_exists(spark, r, name)]
+def read_union(spark: SparkSession, roots: list[str], name: str, columns=None,
+               since=None) -> DataFrame:
+    """A table read from several roots (stored history plus new loads), each root once.
+
+    ``since`` leaves out earlier events and the day partitions that hold them.
+    """
+    roots = list(dict.fromkeys(r.rstrip("/") for r in roots if r))
+    parts = [scan_time_range(spark, r, name, since, columns=columns) if since else
+             read_table(spark, r, name, columns) for r in roots if table_exists(spark, r, name)]
     if not parts:
-        return read_table(spark, roots[-1], name, columns)
-    out = parts[0].select(*(columns or TABLES[name].columns))
-    for p in parts[1:]:
-        out = out.unionByName(p.select(*(columns or TABLES[name].columns)))
-    return out
+        raise FileNotFoundError(f"no table {name} in {roots}")
+    return reduce(DataFrame.unionByName, parts)
 
 
 def publish_document(weights: DataFrame, path: str) -> None:
@@ -81,7 +86,7 @@ def daily_run(spark: SparkSession, history: str | None, warehouse: str, landing:
             summary["loads"][export] = [r.asDict() for r in report.collect()]
     roots = [history, warehouse]
     since = window_start(as_of, 24)
-    dispatch = read_union(spark, roots, "dispatch", ["dispatch_id", "request_id", "created_at"])
+    dispatch = read_union(spark, roots, "dispatch", ["dispatch_id", "request_id", "created_at"], since)
     requests = read_union(spark, roots, "dispatch_request",
                           ["request_id", "start_latitude", "start_longitude"])
     stands = read_union(spark, roots, "taxi_stands", ["id", "latitude", "longitude"])
@@ -92,8 +97,10 @@ def daily_run(spark: SparkSession, history: str | None, warehouse: str, landing:
     trained = train_cells(cells, trees)
     summary["cells"] = trained.n
     if trained.n > 0:
-        weights = weights_from_predictions(trained.scored, stands, run_ts)
-        weights = weights.cache()
+        summary["metrics"] = (held_out_metrics(trained).first() or Row()).asDict()
+        if summary["metrics"].get("low_quality"):
+            log.warning("the demand model is worse than the mean: %s", summary["metrics"])
+        weights = materialise(weights_from_predictions(trained.scored, stands, run_ts), "weights")
         replace_snapshot(weights, warehouse, "stand_weight")
         append_daily(weights.withColumnRenamed("updated_at", "created_at"), warehouse,
                      "stand_weight_history")
@@ -139,8 +146,8 @@ def backfill_stand_weights(spark: SparkSession, tables: str, first_day="2026-06-
     model is then fitted on that date's cells only.
     """
     events = backfill_events(spark, tables, first_day, last_day)
-    cells_all = count_demand(events, ["run_date", "stand_id", "day_of_week", "is_weekend",
-                                      "time_zone"]).cache()
+    cells_all = materialise(count_demand(events, ["run_date", "stand_id", "day_of_week", "is_weekend",
+                                      "time_zone"]), "backfill-cells")
     stands = read_table(spark, tables, "taxi_stands", ["id", "latitude", "longitude"])
     parts = []
     for d in run_dates(first_day, last_day):
@@ -169,12 +176,32 @@ def write_backfill_weights(spark: SparkSession, tables: str, warehouse: str,
     History is day-partitioned by the run stamp, so rerunning a date replaces
     that date's rows instead of adding more.
     """
-    weights = backfill_stand_weights(spark, tables, first_day, last_day, trees).cache()
+    weights = materialise(backfill_stand_weights(spark, tables, first_day, last_day, trees), "backfill-weights")
     dates = sorted(r["run_date"] for r in weights.select("run_date").distinct().collect())
     for d in dates:
         day = weights.where(F.col("run_date") == F.lit(d)).drop("run_date")
-        overwrite_days(day.withColumnRenamed("updated_at", "created_at"), warehouse,
-                       "stand_weight_history")
+        write_load(day.withColumnRenamed("updated_at", "created_at"), warehouse,
+                   "stand_weight_history", F.lit(f"backfill-{d}"))
     if dates:
         replace_snapshot(weights.where(F.col("run_date") == F.lit(dates[-1])).drop("run_date"),
                          warehouse, "stand_weight")
+
+
+def write_weights_28d(spark: SparkSession, tables: str, warehouse: str, as_of=None, run_ts=None,
+                      trees: int | None = None) -> None:
+    """Publish weights trained on four weeks: replace the snapshot and add them to the history.
+
+    The run's stamp is its load id, so repeating a run replaces its rows.
+    """
+    weights = materialise(train_stand_weights_28d(spark, tables, as_of, run_ts, trees), "weights-28d")
+    if weights.isEmpty():
+        return
+    stamp = F.date_format("updated_at", "yyyyMMdd'T'HHmmss")
+    replace_snapshot(weights, warehouse, "stand_weight")
+    write_load(weights.withColumn("created_at", F.col("updated_at")), warehouse,
+               "stand_weight_history", F.concat(F.lit("weights-28d-"), stamp))
+
+
+def restore_snapshot(spark: SparkSession, tables: str, warehouse: str) -> None:
+    """Replace the weight snapshot with the latest run of the history."""
+    replace_snapshot(restore_weight_snapshot(spark, tables), warehouse, "stand_weight")

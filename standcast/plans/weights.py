@@ -1,7 +1,7 @@
 """Weight queries: from demand cells to published 0-1 stand weights.
 
 The cells are the daily demand table.  They are few (at most 35 per stand),
-so they are computed once, cached, and fed to the encoding, split, model and
+so they are written once and fed to the encoding, split, model and
 scaling steps.
 """
 
@@ -20,6 +20,7 @@ from standcast.operators.model import feature_importance, fit_demand_model, pred
 from standcast.operators.weights import (attach_stand_coords, normalize_weights, stamp_weights,
                                          standin_prediction)
 from standcast.plans.demand import stand_demand_24h, stand_demand_28d
+from standcast.session import materialise
 from standcast.settings import DEFAULT_AS_OF
 from standcast.sources.tables import read_table
 
@@ -30,7 +31,7 @@ TRAIN_COLUMNS = ["stand_id", "day_of_week", "time_zone", "is_weekend", "demand",
 @dataclass
 class TrainedCells:
     """Cells with features and split flags, the fitted model and its scores."""
-    cells: DataFrame          # cached; TRAIN_COLUMNS
+    cells: DataFrame          # TRAIN_COLUMNS
     n: int
     sufficient: bool
     model: object | None
@@ -38,11 +39,11 @@ class TrainedCells:
 
 
 def prepare_cells(demand: DataFrame) -> tuple[DataFrame, int]:
-    """Order, encode and split demand cells; returns the cached frame and the cell count."""
-    ordered = encode_stands(order_cells(demand))
-    ordered = ordered.cache()
+    """Order, encode and split demand cells; returns them, written once, and their count."""
+    cells = materialise(demand, "demand-cells")
+    ordered = materialise(encode_stands(order_cells(cells)), "ordered-cells")
     n = ordered.count()
-    return ordered_split(ordered, n).select(*TRAIN_COLUMNS).cache(), n
+    return ordered_split(ordered, n).select(*TRAIN_COLUMNS), n
 
 
 def train_cells(demand: DataFrame, trees: int | None = None, **model_args) -> TrainedCells:
@@ -99,7 +100,7 @@ def standin_stand_weights(spark: SparkSession, tables: str, as_of=None, run_ts=N
     """Weights from the per-stand mean demand instead of a model."""
     as_of = as_instant(as_of, DEFAULT_AS_OF)
     run_ts = as_instant(run_ts, DEFAULT_AS_OF)
-    cells = _cells(spark, tables, as_of).cache()
+    cells = materialise(_cells(spark, tables, as_of), "demand-cells")
     scored = standin_prediction(cells)
     stands = read_table(spark, tables, "taxi_stands", ["id", "latitude", "longitude"])
     return weights_from_predictions(scored, stands, run_ts)
@@ -116,6 +117,12 @@ def _trained(spark, tables, as_of, days=1, trees=None) -> TrainedCells:
     return train_cells(_cells(spark, tables, as_of, days), trees)
 
 
+def held_out_metrics(trained: TrainedCells) -> DataFrame:
+    """MAE, RMSE and R2 on the test cells, and whether the model is too poor to trust."""
+    return with_quality_flag(regression_metrics(trained.scored, where=F.col("is_test")),
+                             trained.sufficient)
+
+
 def demand_model_metrics(spark: SparkSession, tables: str, as_of=None,
                          trees: int | None = None) -> DataFrame:
     """Held-out quality of the boosted-tree model with the low-quality warning flag."""
@@ -123,7 +130,7 @@ def demand_model_metrics(spark: SparkSession, tables: str, as_of=None,
     if t.n == 0:
         return spark.createDataFrame([], "n_train bigint, n_test bigint, mae double, rmse double, "
                                          "r2 double, is_data_sufficient boolean, low_quality boolean")
-    metrics = with_quality_flag(regression_metrics(t.scored, where=F.col("is_test")), t.sufficient)
+    metrics = held_out_metrics(t)
     n_train = t.cells.where("is_train").count()
     return metrics.select(F.lit(n_train).cast("bigint").alias("n_train"), "n_test", "mae", "rmse",
                           "r2", "is_data_sufficient", "low_quality")

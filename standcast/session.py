@@ -44,9 +44,11 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     Stored times are instants and every calendar rule (UTC day, hour, weekday)
     is defined in UTC, so the session time zone must be UTC.  Dynamic
     partition overwrite lets a rerun replace only the day partitions it wrote.
+    Stored JSON may repeat a name within an object.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

@@ -3,23 +3,26 @@
 A table lives at ``<root>/<name>.parquet``: a single Parquet file or a
 folder of them.  Time-series tables written by this package are folders
 partitioned by ``event_date`` (the UTC day of the event time), so a time
-filter can skip whole days; snapshot tables are unpartitioned folders that
-are replaced on every run.
+filter can skip whole days, and then by ``load_id`` (the export file, stream
+batch or run that brought the rows), so that repeating a load replaces its own
+rows and no others.  Snapshot tables are unpartitioned folders that are
+replaced on every run.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from standcast.functions.clock import as_instant, instant_lit
 from standcast.schemas import TABLES
 
 PARTITION_COLUMN = "event_date"
+LOAD_COLUMN = "load_id"
 
 
 def table_path(root: str, name: str) -> str:
@@ -44,24 +47,19 @@ def _is_partitioned(spark: SparkSession, path: str) -> bool:
                for st in fs.listStatus(hpath))
 
 
+def _scan(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """All columns of a table, with ``event_date`` where it is partitioned by day."""
+    schema, path = TABLES[name].schema, table_path(root, name)
+    if _is_partitioned(spark, path):
+        schema = StructType([*schema.fields, StructField(PARTITION_COLUMN, DateType()),
+                             StructField(LOAD_COLUMN, StringType())])
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_table(spark: SparkSession, root: str, name: str,
                columns: list[str] | None = None) -> DataFrame:
-    """Scan a table with its fixed schema; only ``columns`` are read when given.
-
-    Partitioned tables also expose ``event_date`` so time filters can prune
-    whole days.  A table that does not exist yet reads as empty.
-    """
-    spec = TABLES[name]
-    path = table_path(root, name)
-    wanted = columns or spec.columns
-    if not table_exists(spark, root, name):
-        return spark.createDataFrame([], spec.schema).select(*wanted)
-    if _is_partitioned(spark, path):
-        schema = StructType(list(spec.schema.fields) + [StructField(PARTITION_COLUMN, DateType())])
-        df = spark.read.schema(schema).parquet(path)
-        keep = list(wanted) + ([PARTITION_COLUMN] if PARTITION_COLUMN not in wanted else [])
-        return df.select(*keep)
-    return spark.read.schema(spec.schema).parquet(path).select(*wanted)
+    """Scan ``columns`` (default: all) of a table by its fixed schema; a missing table is an error."""
+    return _scan(spark, root, name).select(*(columns or TABLES[name].columns))
 
 
 def scan_time_range(spark: SparkSession, root: str, name: str,
@@ -75,10 +73,7 @@ def scan_time_range(spark: SparkSession, root: str, name: str,
     """
     spec = TABLES[name]
     ts = spec.event_time
-    cols = list(columns or spec.columns)
-    if ts not in cols:
-        cols.append(ts)
-    df = read_table(spark, root, name, cols)
+    df = _scan(spark, root, name)
     since_i, until_i = as_instant(since), as_instant(until)
     cond = F.lit(True)
     if since_i is not None:
@@ -91,31 +86,25 @@ def scan_time_range(spark: SparkSession, root: str, name: str,
         if until_i is not None:
             last_day = (until_i - timedelta(microseconds=1)).date()
             cond = cond & (F.col(PARTITION_COLUMN) <= F.lit(last_day))
-        df = df.where(cond).drop(PARTITION_COLUMN)
-    else:
-        df = df.where(cond)
-    return df.select(*(columns or spec.columns))
+    return df.where(cond).select(*(columns or spec.columns))
 
 
 def with_event_date(df: DataFrame, ts: str) -> DataFrame:
     return df.withColumn(PARTITION_COLUMN, F.to_date(F.col(ts)))
 
 
-def append_daily(df: DataFrame, root: str, name: str) -> None:
-    """Append rows to a day-partitioned table; no deduplication."""
+def write_load(df: DataFrame, root: str, name: str, load_id: Column) -> None:
+    """Write rows into the day partitions of a table, replacing earlier rows of the same loads."""
     spec = TABLES[name]
-    (with_event_date(df.select(*spec.columns), spec.event_time)
-     .write.mode("append").partitionBy(PARTITION_COLUMN).parquet(table_path(root, name)))
+    rows = with_event_date(df.withColumn(LOAD_COLUMN, load_id), spec.event_time)
+    (rows.select(*spec.columns, PARTITION_COLUMN, LOAD_COLUMN)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PARTITION_COLUMN, LOAD_COLUMN).parquet(table_path(root, name)))
 
 
-def overwrite_days(df: DataFrame, root: str, name: str, extra_partitions: list[str] | None = None) -> None:
-    """Replace exactly the day partitions present in ``df`` (dynamic overwrite)."""
-    spec = TABLES[name]
-    parts = [PARTITION_COLUMN] + list(extra_partitions or [])
-    cols = spec.columns + [c for c in (extra_partitions or [])]
-    (with_event_date(df.select(*cols), spec.event_time)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*parts).parquet(table_path(root, name)))
+def append_daily(df: DataFrame, root: str, name: str) -> None:
+    """Append rows to a day-partitioned table; no deduplication."""
+    write_load(df, root, name, F.lit(f"append-{uuid.uuid4().hex}"))
 
 
 def replace_snapshot(df: DataFrame, root: str, name: str) -> None:
@@ -132,19 +121,10 @@ def create_tables(spark: SparkSession, root: str) -> list[str]:
             continue
         empty = spark.createDataFrame([], spec.schema)
         if spec.event_time and name != "taxi_stands":
-            (with_event_date(empty, spec.event_time).write.mode("overwrite")
-             .partitionBy(PARTITION_COLUMN).parquet(table_path(root, name)))
+            (with_event_date(empty, spec.event_time)
+             .withColumn(LOAD_COLUMN, F.lit(None).cast("string"))
+             .write.mode("overwrite").partitionBy(PARTITION_COLUMN, LOAD_COLUMN).parquet(table_path(root, name)))
         else:
             empty.write.mode("overwrite").parquet(table_path(root, name))
         made.append(name)
     return made
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for plain-file helpers."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> None:
-    if "://" not in path:
-        os.makedirs(local_path(path), exist_ok=True)

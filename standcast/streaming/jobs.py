@@ -15,6 +15,8 @@ restart neither loses nor repeats a row:
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,7 +26,7 @@ from standcast.operators.conversion import EXPORT_TABLE, clean_lines, convert_ex
 from standcast.operators.demand import demand_events
 from standcast.schemas import TABLES
 from standcast.session import prepare_session, scratch_path
-from standcast.sources.tables import PARTITION_COLUMN, read_table, table_path, with_event_date
+from standcast.sources.tables import read_table, table_exists, table_path, write_load
 
 STREAM_FILES_PER_TRIGGER = 64
 
@@ -60,16 +62,21 @@ def start_export_ingest(spark: SparkSession, source: str, export: str, out_root:
     prepare_session(spark)
     table = EXPORT_TABLE[export]
     converted = convert_export(export_stream(spark, source, export), table)
-    rows = with_event_date(clean_lines(converted, table), TABLES[table].event_time)
+    rows = clean_lines(converted, table)
     bad = (converted.where(F.size("violations") > 0)
            .select("export_file", "line_no", "violations"))
 
     def trig(w):
         return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
 
-    q_rows = trig(rows.writeStream.format("parquet").outputMode("append")
-                  .partitionBy(PARTITION_COLUMN)
-                  .option("checkpointLocation", f"{checkpoint}/rows")).start(table_path(out_root, table))
+    # A repeated batch has the same number, so it replaces the rows it wrote before.
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_load(batch, out_root, table, F.lit(f"stream-{stream}-{batch_id}"))
+
+    q_rows = trig(rows.writeStream.foreachBatch(write)
+                  .option("checkpointLocation", f"{checkpoint}/rows")).start()
     q_bad = trig(bad.writeStream.format("parquet").outputMode("append")
                  .option("checkpointLocation", f"{checkpoint}/quarantine")).start(
         table_path(out_root, f"{table}_quarantine"))
@@ -82,8 +89,9 @@ def _run_ingest(spark: SparkSession, tables: str, export: str) -> DataFrame:
                                  f"{out}/checkpoint"):
         q.awaitTermination()
     table = EXPORT_TABLE[export]
-    return spark.read.schema(TABLES[table].schema).parquet(table_path(f"{out}/tables", table)) \
-        .select(*TABLES[table].columns)
+    if not table_exists(spark, f"{out}/tables", table):
+        return spark.createDataFrame([], TABLES[table].schema)
+    return read_table(spark, f"{out}/tables", table)
 
 
 def streaming_request_ingest(spark: SparkSession, tables: str) -> DataFrame:
@@ -154,30 +162,33 @@ def streaming_stand_demand(spark: SparkSession, tables: str) -> DataFrame:
 
 def start_hourly_status_counts(spark: SparkSession, dispatch_source: str, out: str,
                                checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Dispatches and distinct cars per UTC hour and status, kept in Spark's state store.
+    """Dispatches and distinct cars per UTC hour and status.
 
-    No watermark: a late row still updates its own hour.  Each micro-batch
-    writes the windows it changed (update mode) under its batch_id.
+    Each micro-batch writes its dispatches per hour, status and car under its
+    batch_id; reading adds them up.  The stream itself holds no state, and a
+    late row counts in its own hour.
     """
     prepare_session(spark)
     stream = table_stream(spark, dispatch_source, "dispatch").select(
         "created_at", "status", "car_id")
-    counts = (stream.groupBy(F.window("created_at", "1 hour").alias("w"), "status")
-              .agg(F.count(F.lit(1)).alias("dispatches"),
-                   F.collect_set("car_id").alias("_cars"))
-              .select(F.col("w.start").alias("window_start"), "status", "dispatches",
-                      F.size("_cars").cast("bigint").alias("distinct_cars")))
-    w = (counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out))
-         .option("checkpointLocation", checkpoint))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        hour = F.date_trunc("hour", "created_at").alias("window_start")
+        counts = batch.groupBy(hour, "status", "car_id").agg(F.count("*").alias("dispatches"))
+        _batch_writer(out)(counts, batch_id)
+
+    w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
-def read_latest_counts(spark: SparkSession, out: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The newest value per key across update-mode batches."""
-    parts = spark.read.parquet(out)
-    best = parts.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("_b"))
-    return best.select(*keys, *[F.col(f"_b.{v}").alias(v) for v in values])
+def read_hourly_status_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Dispatches and distinct cars per hour and status over all batches."""
+    cars = spark.read.parquet(out).groupBy("window_start", "status", "car_id").agg(
+        F.sum("dispatches").alias("dispatches"))
+    return cars.groupBy("window_start", "status").agg(
+        F.sum("dispatches").cast("bigint").alias("dispatches"),
+        F.count("car_id").alias("distinct_cars"))
 
 
 def _has_output(spark: SparkSession, path: str) -> bool:
@@ -195,8 +206,7 @@ def streaming_hourly_status_counts(spark: SparkSession, tables: str) -> DataFram
     if not _has_output(spark, f"{out}/counts"):
         return spark.createDataFrame([], "window_start timestamp, status string, "
                                          "dispatches bigint, distinct_cars bigint")
-    return read_latest_counts(spark, f"{out}/counts", ["window_start", "status"],
-                              ["dispatches", "distinct_cars"])
+    return read_hourly_status_counts(spark, f"{out}/counts")
 
 
 __all__ = ["streaming_request_ingest", "streaming_dispatch_ingest", "streaming_stand_demand",
