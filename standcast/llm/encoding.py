@@ -16,7 +16,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words remembered in each of two generations by a worker, and the longest of them.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 REMEMBERED_CHARS = 64
 IDS = np.dtype("<u4")
 

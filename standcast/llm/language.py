@@ -31,11 +31,12 @@ PIECE_BYTES = 8
 #: Longer words are cut here, which keeps their probabilities within a double.
 WORD_BYTES = 40
 #: Bounds of the model's training data: documents for each language and distinct words in all.
-SAMPLE_DOCS = 1500
-SAMPLE_WORDS = 400_000
+SAMPLE_DOCS = 800
+SAMPLE_WORDS = 150_000
 TRAINING_ROUNDS = 3
+TRAINED_AT_ONCE = 5_000
 #: Words remembered by a worker; when full, it starts anew.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 #: Documents whose language is less certain than this are rejected by the filter.
 MIN_SCORE = 0.5
 
@@ -163,8 +164,9 @@ def fit_languages(labelled: DataFrame, vocabulary: str, lang_col: str = "lang",
     words, weights = [bytes(w) for w in table.index], table.to_numpy(float)
     for _ in range(TRAINING_ROUNDS):
         counts = np.full_like(model.probability, 0.1)
-        for at in range(0, len(words), 20_000):
-            counts += _expected_counts(words[at:at + 20_000], weights[at:at + 20_000], model)
+        for at in range(0, len(words), TRAINED_AT_ONCE):
+            counts += _expected_counts(words[at:at + TRAINED_AT_ONCE],
+                                       weights[at:at + TRAINED_AT_ONCE], model)
         model.probability = counts / counts.sum(axis=0)
     return model
 
