@@ -155,8 +155,8 @@ def read_records(source) -> Iterator[tuple[dict[str, str], bytes]]:
             unpack, plain = zlib.decompressobj(31), []
 
 
-def read_archives(files: DataFrame, folder: str) -> DataFrame:
-    """One row for every record or segment in the listed files, in the columns of RECORDS."""
+def read_archives(files: DataFrame, folder: str, segmented: bool) -> DataFrame:
+    """The segments, or else the whole records, of the listed files in the columns of RECORDS."""
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = fs.FileSystem.from_uri(folder)
@@ -164,6 +164,8 @@ def read_archives(files: DataFrame, folder: str) -> DataFrame:
             rows = []
             with store.open_input_stream(name, compression=None) as source:
                 for fields, block in read_records(source):
+                    if segmented != ("warc-segment-number" in fields):
+                        continue
                     total = fields.get("warc-segment-total-length")
                     rows.append((
                         fields.get("warc-segment-origin-id", fields["warc-record-id"])[1:-1],
@@ -186,19 +188,24 @@ def _record_batch(rows: list[tuple]) -> pa.RecordBatch:
                                       schema=RECORDS)
 
 
-def reassemble(records: DataFrame) -> DataFrame:
-    """(origin, kind, refers_to, digest, payload): whole records from ``read_archives``.
+def reassemble(files: DataFrame, folder: str) -> DataFrame:
+    """(origin, kind, refers_to, digest, payload): every record of the listed files, whole.
 
-    A missing segment, a wrong total length, damaged chunks or a payload that
-    doesn't match its digest is an error.
+    Only segments are gathered by their origin; other records stay where they
+    were read.  A missing segment, a wrong total length, damaged chunks or a
+    payload that doesn't match its digest is an error.
     """
-    whole = records.groupBy("origin").agg(
+    single = read_archives(files, folder, segmented=False).select(
+        "origin", "kind", "refers_to", "digest", "total", F.array("segment").alias("segments"),
+        F.array("block").alias("blocks"))
+    joined = read_archives(files, folder, segmented=True).groupBy("origin").agg(
         F.max(F.when(F.col("kind") != "continuation", F.col("kind"))).alias("kind"),
         F.max("refers_to").alias("refers_to"), F.max("digest").alias("digest"),
         F.max("total").alias("total"),
         F.sort_array(F.collect_list(F.struct("segment", "block"))).alias("parts"))
-    parts = whole.select("origin", "kind", "refers_to", "digest", "total",
-                         F.col("parts.segment").alias("segments"), F.col("parts.block").alias("blocks"))
+    parts = single.unionByName(joined.select(
+        "origin", "kind", "refers_to", "digest", "total", F.col("parts.segment").alias("segments"),
+        F.col("parts.block").alias("blocks")))
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -232,7 +239,7 @@ def archive_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """
     folder = scratch_path(spark, "archives")
     files = write_archives(read_table(spark, tables, "pages"), folder)
-    found = reassemble(read_archives(files, folder)).select(
+    found = reassemble(files, folder).select(
         "origin", "kind", "refers_to", F.octet_length("payload").cast("long").alias("size"), "digest")
     found = materialise(found, "archived-pages")
     sizes = (found.where("kind = 'response'")

@@ -212,7 +212,7 @@ def test_archives_round_trip(spark, scratch_dir):
             (5, "u", "short"), (6, "u", "short"), (7, "u", long_page), (7, "u", long_page), (8, "u", long_page)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     files = warc.write_archives(pages, f"{scratch_dir}/warc", segment_bytes=1000)
-    found = warc.reassemble(warc.read_archives(files, scratch_dir)).collect()
+    found = warc.reassemble(files, scratch_dir).collect()
     got = sorted((int(r.origin.split(":")[2]), r.kind, r.refers_to and int(r.refers_to.split(":")[2]), r.digest)
                  for r in found)
     digest = [hashlib.sha256((h or "").encode()).hexdigest() for _, _, h in rows]
