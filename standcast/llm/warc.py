@@ -95,19 +95,21 @@ def archived_pages(pages: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES)
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"),
                         F.col("url").cast("string").alias("url"),
                         F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
-    rows = rows.withColumn("digest", F.sha2("html", 256))
+    # A key that is never null lets the join and the numbering of copies share one shuffle.
+    rows = rows.withColumn("digest", F.sha2("html", 256)).withColumn(
+        "page", F.coalesce(F.col("page_id").cast("string"), F.lit("")))
     equal = (rows.where(F.octet_length("html") >= min_revisit_bytes).groupBy("digest")
              .agg(F.min("page_id").alias("first"), F.count("*").alias("times")).where("times > 1"))
-    later = (rows.select("page_id", "digest").distinct()
+    later = (rows.select("page_id", "page", "digest").distinct()
              .join(equal.select("digest", "first"), "digest")
              .where("not (page_id <=> first)")
-             .select(F.col("page_id").alias("later_id"), F.col("digest").alias("later_digest"), "first"))
-    joined = rows.join(later, F.expr("page_id <=> later_id and digest = later_digest"), "left")
-    copy = F.row_number().over(Window.partitionBy("page_id", "digest").orderBy("url"))
+             .select("page", "digest", "first", F.lit(True).alias("later")))
+    joined = rows.join(later, ["page", "digest"], "left")
+    copy = F.row_number().over(Window.partitionBy("page", "digest").orderBy("url"))
     name = "concat_ws(':', 'urn:page', coalesce(string({0}), ''), digest, {1})"
     return joined.withColumn("copy", copy).select(
         F.expr(name.format("page_id", "copy")).alias("record_id"),
-        F.expr(f"if(later_digest is null, null, {name.format('first', '1')})").alias("refers_to"),
+        F.expr(f"if(later is null, null, {name.format('first', '1')})").alias("refers_to"),
         "url", "digest", "html")
 
 
