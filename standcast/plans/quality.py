@@ -18,7 +18,7 @@ from standcast.plans.ingest import latest_per_key
 from standcast.schemas import JSON_COLUMNS, TABLES
 from standcast.session import prepare_session
 from standcast.settings import DEFAULT_AS_OF, SERVICE_AREA
-from standcast.sources.tables import read_table
+from standcast.sources.tables import read_table, scan_time_range
 
 
 def _read(spark, tables, name, cols=None) -> DataFrame:
@@ -170,3 +170,17 @@ def approx_daily_active_users(spark: SparkSession, tables: str, rsd: float = 0.0
                        F.coalesce("dispatches", F.lit(0)).cast("bigint").alias("dispatches"),
                        F.coalesce("users", F.lit(0)).cast("bigint").alias("users"),
                        F.coalesce("cars", F.lit(0)).cast("bigint").alias("cars"))
+
+
+def dispatch_time_range(spark: SparkSession, tables: str, since="2026-06-27T17:00:00Z",
+                        until=None) -> DataFrame:
+    """All dispatch rows of a time range; only the touched days are read."""
+    prepare_session(spark)
+    return scan_time_range(spark, tables, "dispatch", since, until)
+
+
+def request_time_range(spark: SparkSession, tables: str, since="2026-06-21T00:00:00Z",
+                       until="2026-06-28T00:00:00Z") -> DataFrame:
+    """All ride requests of a time range; only the touched days are read."""
+    prepare_session(spark)
+    return scan_time_range(spark, tables, "dispatch_request", since, until)
