@@ -26,6 +26,7 @@ from standcast.operators.conversion import (EXPORT_KIND, EXPORT_TABLE, accepted_
                                             load_report)
 from standcast.schemas import TABLES
 from standcast.session import materialise, prepare_session
+from standcast.sources.exports import read_export_files
 from standcast.sources.tables import read_table, table_exists, table_path, write_load
 
 LEDGER = "_loaded_exports"
@@ -108,6 +109,13 @@ def upsert_dispatch_state(spark: SparkSession, tables: str) -> DataFrame:
 # Jobs that write
 
 
+def landed_export(spark: SparkSession, landing: str, export: str) -> DataFrame:
+    """The raw lines of an export: its table in ``landing`` or, without one, the .csv.gz files there."""
+    if table_exists(spark, landing, export):
+        return read_table(spark, landing, export)
+    return read_export_files(spark, landing, EXPORT_KIND[export], TABLES[EXPORT_TABLE[export]].columns)
+
+
 def loaded_files(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
     path = f"{warehouse.rstrip('/')}/{LEDGER}_{table}.parquet"
     if not table_exists(spark, warehouse, f"{LEDGER}_{table}"):

@@ -18,7 +18,7 @@ from standcast.functions.clock import as_date, as_instant, day_start, window_sta
 from standcast.operators.demand import count_demand, demand_events
 from standcast.plans.demand import backfill_events, run_dates
 from standcast.plans.history import _records, latest_run_rows, restore_weight_snapshot
-from standcast.plans.ingest import load_export
+from standcast.plans.ingest import landed_export, load_export
 from standcast.plans.weights import (held_out_metrics, train_cells, train_stand_weights_28d,
                                      weights_from_predictions)
 from standcast.schemas import BACKFILL_DEMAND, TABLES
@@ -66,8 +66,9 @@ def daily_run(spark: SparkSession, history: str | None, warehouse: str, landing:
               as_of=None, run_ts=None, trees: int | None = None) -> dict:
     """Load both exports, count 24-hour demand, train, publish; returns a run summary.
 
-    * exports under ``landing`` (default: ``history``) are loaded file by
-      file into the warehouse (rejected files load nothing);
+    * exports under ``landing`` (default: ``history``), as .csv.gz files or
+      as tables of raw lines, are loaded file by file into the warehouse
+      (rejected files load nothing);
     * ``demand_aggregated`` is replaced, also when empty;
     * with cells: ``stand_weight`` is replaced and the same rows appended to
       ``stand_weight_history``; with none, both stay as they are and the
@@ -81,8 +82,8 @@ def daily_run(spark: SparkSession, history: str | None, warehouse: str, landing:
     landing = landing or history
     summary: dict = {"as_of": as_of.isoformat(), "loads": {}}
     for export in ("request_export", "dispatch_export"):
-        if landing and table_exists(spark, landing, export):
-            report = load_export(spark, read_table(spark, landing, export), export, warehouse)
+        if landing:
+            report = load_export(spark, landed_export(spark, landing, export), export, warehouse)
             summary["loads"][export] = [r.asDict() for r in report.collect()]
     roots = [history, warehouse]
     since = window_start(as_of, 24)
