@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from standcast.functions.clock import as_date, as_instant, day_start, window_start
 from standcast.operators.demand import count_demand, demand_events
-from standcast.plans.demand import backfill_events, run_dates
+from standcast.plans.demand import backfill_events, backfill_stand_demand, run_dates
 from standcast.plans.history import _records, latest_run_rows, restore_weight_snapshot
 from standcast.plans.ingest import landed_export, load_export
 from standcast.plans.weights import (held_out_metrics, train_cells, train_stand_weights_28d,
@@ -131,9 +131,14 @@ def daily_demand_run(spark: SparkSession, tables: str, as_of=None, trees: int |
 
 def write_backfill_demand(spark: SparkSession, tables: str, out: str, first_day="2026-06-02",
                           last_day="2026-06-28", tz: str = "UTC") -> None:
-    """Write the backfilled demand tables, one partition per run_date (reruns replace dates)."""
-    from standcast.plans.demand import backfill_stand_demand
-    df = backfill_stand_demand(spark, tables, first_day, last_day, tz)
+    """Write the backfilled demand tables, one partition per run_date (reruns replace dates).
+
+    A date without demand gets one row without a stand and with demand 0, which
+    replaces what an earlier run wrote for it.
+    """
+    days = spark.createDataFrame([(d,) for d in run_dates(first_day, last_day)], "run_date date")
+    found = backfill_stand_demand(spark, tables, first_day, last_day, tz)
+    df = days.join(found, "run_date", "left").fillna(0, ["demand"])
     (df.select(*[f.name for f in BACKFILL_DEMAND.fields]).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(out))
 

@@ -50,3 +50,7 @@ def test_files_load_into_the_table(spark, scratch_dir):
     ingest.load_export(spark, raw, "dispatch_export", f"{scratch_dir}/warehouse")
     row, = ingest.read_table(spark, f"{scratch_dir}/warehouse", "dispatch").collect()
     assert (row.dispatch_id, row.fare, row.car_id, row.pickup_route_path) == (1, 12400, None, ROUTE)
+
+
+def test_no_files_among_tables(spark, sf0001):
+    assert read_export_files(spark, sf0001, "requests", ["a"]).count() == 0

@@ -92,3 +92,16 @@ def test_daily_run_snapshot_and_history(spark, sf001, scratch_dir):
     assert hist.count() == 2 * snap
     assert spark.read.parquet(os.path.join(scratch_dir, "stand_weight.parquet")).count() == snap
     assert os.path.isdir(os.path.join(scratch_dir, "weights.json"))
+
+
+def test_backfill_replaces_a_date_that_became_empty(spark, sf0001, scratch_dir):
+    out, tables = f"{scratch_dir}/demand", f"{scratch_dir}/tables"
+    jobs.write_backfill_demand(spark, sf0001, out, "2026-06-10", "2026-06-11")
+    before = dict(spark.read.parquet(out).groupBy(F.dayofmonth("run_date")).sum("demand").collect())
+    assert before[10] > 0 and before[11] > 0
+    for name in ("dispatch", "dispatch_request", "taxi_stands"):
+        rows = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        rows.where(F.lit(name != "dispatch")).write.parquet(f"{tables}/{name}.parquet")
+    jobs.write_backfill_demand(spark, tables, out, "2026-06-11", "2026-06-11")
+    after = dict(spark.read.parquet(out).groupBy(F.dayofmonth("run_date")).sum("demand").collect())
+    assert after == {10: before[10], 11: 0}
