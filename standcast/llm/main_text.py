@@ -3,9 +3,10 @@
 Markup says where the article is on most pages: blocks inside ``article`` or
 ``main`` are its text, and menus, forms, adverts and the like are not.  On a
 page without such an element, blocks of other text are left open.  They are
-compared across the pages of their host: the token streams of all open blocks
-are laid out as suffixes, a run of tokens that starts the suffixes of two
-different pages is boilerplate, and what no such run covers is kept.
+compared across the different texts of their host, where copies of a page count
+as one text.  A long run of tokens on two texts is boilerplate wherever it
+stands.  A short one is boilerplate only if most texts have it and it fills
+whole blocks, so phrases that articles share stay in them.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ from pyspark.sql import functions as F
 from ..session import materialise
 from .frames import read_table, small_batches
 
-#: A run of so many tokens on two pages of a host is boilerplate.
+#: Runs of so many tokens are boilerplate if they fill blocks on most texts of a host.
 RUN_TOKENS = 6
+#: Runs of so many tokens are boilerplate if two texts of a host have them.
+LONG_RUN_TOKENS = 20
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*)>|<[!?][^>]*>""",
                  re.DOTALL)
@@ -126,58 +129,72 @@ def parsed_pages(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
     return rows.mapInArrow(parse, "page_id long, url string, blocks array<string>, sure boolean")
 
 
-def repeated_runs(streams: DataFrame, run_tokens: int = RUN_TOKENS) -> DataFrame:
-    """(page, covered): token positions of each page that start a run found on another page.
+def repeated_runs(streams: DataFrame, run_tokens: int, share: float = 0) -> DataFrame:
+    """(on_host, of_text, starts): where repeated runs of ``run_tokens`` tokens start in a text.
 
-    ``streams`` holds (page, host, tokens).  Two suffixes share a run if their
-    first ``run_tokens`` tokens are equal, so that much of each is compared;
-    longer runs start one such run after another.
+    ``streams`` holds (host, text, tokens), once for each different text.  A run
+    is repeated if two texts of a host, and at least a ``share`` of them all,
+    have it.  A longer run is one such run after another, so together they cover
+    the same tokens as all maximal repeated runs of at least that length.
     """
-    suffixes = streams.where(F.size("tokens") >= run_tokens).select(
-        "page", "host", F.posexplode(F.expr(
-            f"transform(sequence(0, size(tokens) - {run_tokens}), "
-            f"i -> sha1(array_join(slice(tokens, i + 1, {run_tokens}), ' ')))")).alias("at", "head"))
-    shared = (suffixes.groupBy("host", "head")
-              .agg(F.min("page").alias("first"), F.max("page").alias("last"))
-              .where("first <> last").select(F.col("host").alias("on_host"), F.col("head").alias("run")))
-    starts = suffixes.join(shared, F.expr("host <=> on_host and head = run"), "left_semi")
-    return starts.groupBy("page").agg(F.collect_set("at").alias("covered"))
-
-
-def extract_main_text(pages: DataFrame, run_tokens: int = RUN_TOKENS,
-                      trust_markup: bool = True) -> DataFrame:
+    heads = streams.withColumn("heads", F.expr(
+        f"if(size(tokens) < {run_tokens}, array(), transform(sequence(0, size(tokens) - {run_tokens}), "
+        f"i -> sha1(array_join(slice(tokens, i + 1, {run_tokens}), ' '))))"))
+    shared = (heads.select("host", F.explode(F.array_distinct("heads")).alias("run"))
+              .groupBy("host", "run").agg(F.count("*").alias("having")).where("having > 1"))
+    if share:
+        sizes = streams.groupBy(F.col("host").alias("sized")).agg(F.count("*").alias("texts"))
+        shared = shared.join(sizes, F.expr(f"host <=> sized and having >= {share} * texts"))
+    shared = shared.select(F.col("host").alias("run_host"), "run")
+    starts = heads.select("host", "text", F.posexplode("heads").alias("at", "head")).join(
+        shared, F.expr("host <=> run_host and head = run"), "left_semi")
+    return starts.groupBy(F.col("host").alias("on_host"), F.col("text").alias("of_text")).agg(
+        F.collect_list("at").alias("starts"))
+
+
+def extract_main_text(pages: DataFrame, run_tokens: int = RUN_TOKENS, trust_markup: bool = True,
+                      long_run_tokens: int = LONG_RUN_TOKENS) -> DataFrame:
     """(page_id, url, text) for every row of ``pages`` (page_id, url, html).
 
     Blocks are joined by a line break.  A null or empty page has an empty text.
     Pages whose url is null share one host.  ``trust_markup=False`` leaves all
     blocks to the comparison across pages.
     """
-    parsed = materialise(parsed_pages(pages, trust_markup)
-                         .withColumn("page", F.monotonically_increasing_id()), "parsed-pages")
-    host = F.lower(F.regexp_extract("url", r"^[^:]*://([^/?#]*)", 1))
-    unsure = parsed.where("not sure").select(
-        "page", host.alias("host"), F.split(F.array_join("blocks", " "), " ").alias("tokens"))
-    runs = repeated_runs(unsure, run_tokens).withColumnRenamed("page", "run_page")
+    parsed = materialise(parsed_pages(pages, trust_markup), "parsed-pages")
+    stream = F.array_join("blocks", " ")
+    unsure = parsed.where("not sure").withColumns({
+        "host": F.lower(F.regexp_extract("url", r"^[^:]*://([^/?#]*)", 1)), "text": F.sha1(stream)})
+    streams = unsure.select("host", "text", F.split(stream, " ").alias("tokens")).dropDuplicates(
+        ["host", "text"])
 
     @F.pandas_udf("string")
-    def uncovered(blocks: pd.Series, covered: pd.Series) -> pd.Series:
-        return pd.Series([_without_runs(b, c, run_tokens) for b, c in zip(blocks, covered)],
-                         dtype=object)
-
+    def uncovered(blocks: pd.Series, short: pd.Series, long: pd.Series) -> pd.Series:
+        return pd.Series([_without_runs(b, _covered(s, run_tokens), _covered(n, long_run_tokens))
+                          for b, s, n in zip(blocks, short, long)], dtype=object)
+
+    cut = unsure
+    for name, runs in (("short", repeated_runs(streams, run_tokens, share=0.5)),
+                       ("long", repeated_runs(streams, long_run_tokens))):
+        cut = cut.join(runs, F.expr("host <=> on_host and text = of_text"), "left").drop(
+            "on_host", "of_text").withColumnRenamed("starts", name)
     known = parsed.where("sure").select("page_id", "url", F.array_join("blocks", "\n").alias("text"))
-    cut = parsed.where("not sure").join(runs, F.expr("page = run_page"), "left")
     return known.unionByName(cut.select("page_id", "url",
-                                        uncovered("blocks", "covered").alias("text")))
+                                        uncovered("blocks", "short", "long").alias("text")))
+
+
+def _covered(starts: Iterable[int] | None, run_tokens: int) -> set[int]:
+    """The token positions in runs that start at ``starts``."""
+    return {at + i for at in (starts if starts is not None else ()) for i in range(run_tokens)}
 
 
-def _without_runs(blocks: Iterable[str], covered: Iterable[int] | None, run_tokens: int) -> str:
-    """The blocks without the tokens in runs that start at the ``covered`` positions."""
-    gone = {at + i for at in (covered if covered is not None else ()) for i in range(run_tokens)}
+def _without_runs(blocks: Iterable[str], short: set[int], long: set[int]) -> str:
+    """The blocks that ``short`` doesn't cover whole, without the tokens in ``long``."""
     kept, at = [], 0
     for block in blocks:
         tokens = block.split(" ")
-        left = [token for i, token in enumerate(tokens, at) if i not in gone]
+        here = range(at, at + len(tokens))
         at += len(tokens)
+        left = [] if short.issuperset(here) else [t for i, t in zip(here, tokens) if i not in long]
         if left:
             kept.append(" ".join(left))
     return "\n".join(kept)

@@ -156,6 +156,18 @@ def test_main_text(spark):
     assert all(found[10 + i] == f"page{i} {text(i, 12)}" for i in range(3))
 
 
+def test_main_text_keeps_copies_and_shared_phrases(spark):
+    """The pages are made up: two copies, one phrase in two articles, one long notice."""
+    phrase, notice = "a phrase of seven words in both", text(90, 30)
+    articles = [f"{text(i, 15)} {phrase} {text(50 + i, 15)}" for i in range(2)] + [text(7, 40)] * 2
+    rows = [(i, f"http://c/{i}", f"<p>{article}</p>") for i, article in enumerate(articles)]
+    rows += [(10 + i, f"http://d/{i}", f"<p>{text(20 + i, 9)} {notice}</p>") for i in range(2)]
+    found = {r.page_id: r.text for r in main_text.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [found[i] for i in range(4)] == articles
+    assert [found[10 + i] for i in range(2)] == [text(20 + i, 9) for i in range(2)]
+
+
 def test_nearest_vectors_recall_and_ties(spark):
     rng = np.random.default_rng(1)
     rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(1500, 16)))]
