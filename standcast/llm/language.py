@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import materialise
 from .frames import read_table, small_batches, tokenizer_file
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -30,11 +31,12 @@ UNDETERMINED = "und"
 PIECE_BYTES = 8
 #: Longer words are cut here, which keeps their probabilities within a double.
 WORD_BYTES = 40
-#: Bounds of the model's training data: documents for each language and distinct words in all.
+#: The model learns from about so many documents of each language.
 SAMPLE_DOCS = 800
-SAMPLE_WORDS = 150_000
 TRAINING_ROUNDS = 3
 TRAINED_AT_ONCE = 5_000
+#: Expected counts are added up as multiples of one over this, so that their order doesn't matter.
+COUNT_STEPS = 2 ** 20
 #: Words remembered by a worker; when full, it starts anew.
 REMEMBERED_WORDS = 200_000
 #: Documents whose language is less certain than this are rejected by the filter.
@@ -123,13 +125,13 @@ def _expected_counts(words: list[bytes], weight: np.ndarray, model: LanguageMode
 
 def fit_languages(labelled: DataFrame, vocabulary: str, lang_col: str = "lang",
                   text_col: str = "text", id_col: str = "doc_id",
-                  sample_docs: int = SAMPLE_DOCS, sample_words: int = SAMPLE_WORDS) -> LanguageModel:
+                  sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
     """Learn the piece probabilities of each language from labelled documents.
 
     About ``sample_docs`` documents of each language are drawn by a hash of
-    their id and counted by Spark; the ``sample_words`` commonest words of those
-    reach the driver, where expectation-maximisation fits the probabilities.
-    Rows whose language or text is null teach nothing.
+    their id.  Expectation-maximisation fits the probabilities to all their
+    words: executors sum the expected counts, and only those of whole pieces
+    reach the driver.  Rows whose language or text is null teach nothing.
     """
     rows = labelled.select(F.col(lang_col).cast("string").alias("lang"),
                            F.col(text_col).cast("string").alias("text"),
@@ -153,24 +155,42 @@ def fit_languages(labelled: DataFrame, vocabulary: str, lang_col: str = "lang",
                 pa.schema([("lang", pa.string()), ("word", pa.binary()), ("n", pa.int64())]))
 
     counted = (drawn.select("lang", "text").mapInArrow(count_words, "lang string, word binary, n long")
-               .groupBy("lang", "word").agg(F.sum("n").alias("n"))
-               .orderBy(F.desc("n"), "lang", "word").limit(sample_words).toPandas())
-    languages = sorted(counted["lang"].unique())
+               .groupBy("lang", "word").agg(F.sum("n").alias("n")))
+    words = materialise(
+        counted.groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("n"))
+        .repartition(labelled.sparkSession.sparkContext.defaultParallelism, "word")
+        .sortWithinPartitions(F.length("word"), "word"), "language-words")
+    languages = sorted(r[0] for r in words.select(F.explode(F.map_keys("n"))).distinct().collect())
     keys = vocabulary_keys(vocabulary)
     model = LanguageModel(languages, keys, np.full((len(keys), len(languages)), 1 / len(keys)))
     if not languages:
         return model
-    table = counted.pivot_table("n", "word", "lang", fill_value=0, aggfunc="sum")[languages]
-    words, weights = [bytes(w) for w in table.index], table.to_numpy(float)
+    weighted = words.select("word", F.array(*[F.coalesce(F.col("n")[lang], F.lit(0))
+                                              for lang in languages]).alias("weights"))
     for _ in range(TRAINING_ROUNDS):
         counts = np.full_like(model.probability, 0.1)
-        for at in range(0, len(words), TRAINED_AT_ONCE):
-            counts += _expected_counts(words[at:at + TRAINED_AT_ONCE],
-                                       weights[at:at + TRAINED_AT_ONCE], model)
-        model.probability = counts / counts.sum(axis=0)
+        used = (weighted.mapInArrow(_count_pieces(model), "piece long, lang long, n long")
+                .groupBy("piece", "lang").agg(F.sum("n").alias("n")).toPandas())
+        counts[used["piece"], used["lang"]] += used["n"] / COUNT_STEPS
+        model = LanguageModel(languages, keys, counts / counts.sum(axis=0))
     return model
 
 
+def _count_pieces(model: LanguageModel) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function from batches of (word, weights) to the expected counts (piece, lang, n)."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros_like(model.probability)
+        for batch in small_batches(batches, TRAINED_AT_ONCE):
+            if batch.num_rows:
+                weights = np.array(batch.column(1).to_pylist(), dtype=float)
+                counts += _expected_counts(batch.column(0).to_pylist(), weights, model)
+        steps = np.rint(counts * COUNT_STEPS).astype(np.int64)
+        piece, lang = np.nonzero(steps)
+        yield pa.RecordBatch.from_pydict({"piece": piece, "lang": lang, "n": steps[piece, lang]})
+
+    return count
+
 
 class Classifier:
     """Scores texts and remembers the words it has seen."""

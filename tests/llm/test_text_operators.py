@@ -143,6 +143,16 @@ def test_language_of_unseen_text(spark):
     assert got == pytest.approx(total(b" quick"))
 
 
+def test_language_of_few_words_beside_a_large_one(spark):
+    """The words are made up: 160,000 different ones in one language, three in the other."""
+    letters = str.maketrans("0123456789", "abcdefghij")
+    many = " ".join(str(i).translate(letters) for i in range(160_000))
+    frame = spark.createDataFrame([(1, many, "aa"), (2, "zyx wvu tsr", "zz")], DOCS + ", lang string")
+    model = language.fit_languages(frame, tokenizer(language.VOCABULARY))
+    assert model.languages == ["aa", "zz"]
+    assert language.Classifier(model).classify(["wvu zyx", "abc jih"])[0] == ["zz", "aa"]
+
+
 def test_main_text(spark):
     page = ("<html><head><title>T</title></head><body><nav><a>Home</a></nav><article><h1>A &amp; B</h1>"
             "<p>one\n two<br>three<p>four<script>var a='</p>';</script><div class='comments'>no</div>"
