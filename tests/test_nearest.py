@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 import random
 
-from standcast.operators.nearest import nearest_stand
+from standcast.operators import nearest
+from standcast.operators.nearest import nearest_stand, stand_stats
 
 
 def brute(points, stands):
@@ -27,10 +28,10 @@ def brute(points, stands):
     return sorted(out)
 
 
-def run(spark, points, stands):
+def run(spark, points, stands, **options):
     p = spark.createDataFrame(points, "pid int, lat double, lon double")
     s = spark.createDataFrame(stands, "id string, latitude double, longitude double")
-    rows = nearest_stand(p, s, "lat", "lon").select("pid", "stand_id").collect()
+    rows = nearest_stand(p, s, "lat", "lon", **options).select("pid", "stand_id").collect()
     return sorted(tuple(r) for r in rows)
 
 
@@ -57,3 +58,26 @@ def test_only_unlocated_stands_and_no_stands(spark):
     points = [(1, 37.5, 127.0)]
     assert run(spark, points, [("Z", None, None), ("Y", None, 1.0)]) == [(1, "Y")]
     assert run(spark, points, []) == []
+
+
+def test_every_point_of_the_globe_finds_its_stand_by_one_list(spark):
+    """Two towns and a few lone stands; points everywhere, many of them on the edges of cells."""
+    rng = random.Random(8)
+    stands = [(f"S{i:03d}", round(lat + rng.gauss(0, 0.05), 4), round(lon + rng.gauss(0, 0.05), 4))
+              for lat, lon, n in ((37.5, 127.0, 250), (35.1, 129.0, 40), (-80.0, -179.9, 3)) for i in range(n)]
+    stands = [(f"{i:03d}-{s[0]}", *s[1:]) for i, s in enumerate(stands)]
+    axes = nearest._axes(stand_stats(spark.createDataFrame(stands, "id string, latitude double, longitude double")))
+    edges = [[low for low, _ in axis.blocks(1)] for axis in axes]
+    points = [(rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(300)]
+    points += [(rng.choice(edges[0]), rng.choice(edges[1])) for _ in range(300)]
+    points += [(rng.uniform(37.3, 37.7), rng.uniform(126.8, 127.2)) for _ in range(300)]
+    points += [s[1:] for s in stands[::7]] + [(127.0, 37.5), (0.0, 0.0), (90.0, 0.0), (-90.0, 180.0)]
+    points = [(i, *p) for i, p in enumerate(points)]
+    assert run(spark, points, stands) == brute(points, stands)
+    assert run(spark, points, stands, max_broadcast_stands=0) == brute(points, stands)
+
+
+def test_coordinates_that_are_no_numbers(spark):
+    nan, stands = math.nan, [("B", 37.5, 127.0), ("A", None, 127.0), ("C", math.nan, 127.0)]
+    assert run(spark, [(1, nan, 127.0), (2, math.inf, 1.0), (3, 37.0, 127.0)], stands) == [(1, "B"), (2, "B"), (3, "B")]
+    assert run(spark, [(1, 37.0, 127.0)], stands[1:]) == [(1, "C")]

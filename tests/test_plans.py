@@ -18,9 +18,9 @@ def test_flagship_plan_shape(spark, sf001):
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF", "BatchEvalPython",
                 "ArrowEvalPython"):
         assert bad not in plan, bad
-    # The search for the nearest stand writes its rows, so the scan below it is checked by itself.
-    scan = _plan(scan_time_range(spark, sf001, "dispatch", "2026-06-27T17:00:00Z"))
-    assert "PushedFilters: [IsNotNull(created_at), GreaterThanOrEqual(created_at" in scan
+    assert "PushedFilters: [IsNotNull(created_at), GreaterThanOrEqual(created_at" in plan
+    # The pairs meet the stands in one broadcast join and nothing is written on the way.
+    assert "standcast-" not in plan and plan.count("SortMergeJoin") <= 1
 
 
 def test_time_range_prunes_day_partitions(spark, sf001, scratch_dir):
