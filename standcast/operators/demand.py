@@ -52,15 +52,26 @@ def demand_events(dispatch: DataFrame, requests: DataFrame, stands: DataFrame,
                   request_cols: tuple = ("start_latitude", "start_longitude")) -> DataFrame:
     """One row per demand event with stand_id, distance_km and the time labels of created_at.
 
-    The window and box filters run before the join so they reach the scans;
-    the nearest-stand search runs on the joined pairs, which are far fewer
-    than the stored requests.
+    The window filter runs before the join so that it reaches the scan.
     """
+    d = filter_window(dispatch, "created_at", since, until)
+    return place_pairs(service_area_pairs(d, requests, box, dispatch_cols, request_cols), stands, tz)
+
+
+def service_area_pairs(dispatch: DataFrame, requests: DataFrame, box: tuple = SERVICE_AREA,
+                       dispatch_cols: tuple = (), request_cols: tuple = ()) -> DataFrame:
+    """Dispatches with their requests whose pickup lies in the service area."""
     d_cols = list(dict.fromkeys(["created_at", *dispatch_cols]))
     r_cols = list(dict.fromkeys(["start_latitude", "start_longitude", *request_cols]))
-    d = filter_window(dispatch, "created_at", since, until)
     r = requests.where(in_box("start_latitude", "start_longitude", box))
-    pairs = join_dispatch_requests(d, r, d_cols, r_cols)
+    return join_dispatch_requests(dispatch, r, d_cols, r_cols)
+
+
+def place_pairs(pairs: DataFrame, stands: DataFrame, tz: str = "UTC") -> DataFrame:
+    """``pairs`` with the stand nearest to the pickup and the time labels of created_at.
+
+    There are far fewer pairs than stored requests, so the stand is found here.
+    """
     located = nearest_stand(pairs, stands, "start_latitude", "start_longitude")
     return with_time_labels(located, "created_at", tz)
 
@@ -69,3 +80,12 @@ def count_demand(events: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """COUNT(*) per observed (stand_id, day_of_week, is_weekend, time_zone)."""
     keys = keys or DEMAND_KEYS
     return events.groupBy(*keys).agg(F.count(F.lit(1)).alias("demand"))
+
+
+def count_by_day(events: DataFrame, *more: str) -> DataFrame:
+    """Demand per UTC calendar day, stand and time band (and the columns ``more``)."""
+    return (events.withColumn("event_date", F.to_date("created_at"))
+            .groupBy("event_date", "stand_id", "time_zone", *more)
+            .agg(F.count(F.lit(1)).alias("demand"))
+            .withColumn("day_of_week", F.weekday("event_date").cast("int"))
+            .select("event_date", "stand_id", "time_zone", "day_of_week", "demand", *more))

@@ -20,6 +20,10 @@ from standcast.settings import (FEATURES, GBT_DEPTH, GBT_LEARNING_RATE, GBT_SEED
                                 GBT_TREES)
 
 
+#: Training cells of a task.
+BLOCK_ROWS = 50_000
+
+
 def assemble(df: DataFrame, features=FEATURES) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(df)
 
@@ -30,12 +34,15 @@ def fit_demand_model(train: DataFrame, trees: int = GBT_TREES, depth: int = GBT_
                      features=FEATURES) -> GBTRegressionModel:
     """Fit squared-error boosted trees on ``train`` (features in ``FEATURES`` order).
 
-    Rows are ordered by row_order in one partition so a fit is repeatable:
-    MLlib's row subsampling depends on partitioning and row order.
+    MLlib's row subsampling depends on partitioning and row order.  So rows are
+    dealt out in fixed blocks of row_order, which makes a fit repeatable.
     """
     data = assemble(train, features).select("row_order", "features",
                                             F.col(label).cast("double").alias("label"))
-    data = data.repartition(1).sortWithinPartitions("row_order").drop("row_order").cache()
+    last = data.agg(F.max("row_order")).first()[0] or 0
+    block = F.floor(F.col("row_order") / BLOCK_ROWS)
+    data = (data.repartition(last // BLOCK_ROWS + 1, block).sortWithinPartitions("row_order")
+            .drop("row_order").cache())
     try:
         gbt = GBTRegressor(featuresCol="features", labelCol="label", lossType="squared",
                            maxIter=trees, maxDepth=depth, stepSize=learning_rate / 2,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from standcast.functions.clock import as_date, as_instant, day_start, instant_lit, window_start
 from standcast.functions.geo import in_box
 from standcast.functions.timebands import day_of_week, hour_of_day, is_weekend, time_band
-from standcast.operators.demand import (count_demand, demand_events, filter_window,
+from standcast.operators.demand import (count_by_day, count_demand, demand_events,
                                         join_dispatch_requests)
 from standcast.operators.nearest import nearest_stand
 from standcast.session import prepare_session
@@ -95,12 +95,7 @@ def district_demand(spark: SparkSession, tables: str, as_of=None, tz: str = "UTC
 def daily_stand_demand(spark: SparkSession, tables: str) -> DataFrame:
     """Demand per UTC calendar day, stand and band over the whole history."""
     dispatch, requests, stands = _inputs(spark, tables)
-    ev = demand_events(dispatch, requests, stands)
-    return (ev.withColumn("event_date", F.to_date("created_at"))
-            .groupBy("event_date", "stand_id", "time_zone")
-            .agg(F.count(F.lit(1)).alias("demand"))
-            .withColumn("day_of_week", F.weekday("event_date").cast("int"))
-            .select("event_date", "stand_id", "time_zone", "day_of_week", "demand"))
+    return count_by_day(demand_events(dispatch, requests, stands))
 
 
 def top_stands_per_band(spark: SparkSession, tables: str, as_of=None, k: int = 10) -> DataFrame:

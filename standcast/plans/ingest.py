@@ -11,8 +11,8 @@ Queries (pure, no writes):
 * ``upsert_dispatch_state``: the keyed current state after merging exports.
 
 Jobs (write under a warehouse root): ``load_export`` appends accepted files
-and records them in a ledger; ``merge_dispatch_state`` rewrites the keyed
-state table.
+and records them in a ledger; ``merge_dispatch_state`` updates the keyed state
+table where it changes.
 """
 
 from __future__ import annotations
@@ -25,8 +25,9 @@ from standcast.operators.conversion import (EXPORT_KIND, EXPORT_TABLE, accepted_
                                             convert_export, export_violations, file_verdicts,
                                             load_report)
 from standcast.schemas import TABLES
-from standcast.session import materialise, prepare_session
+from standcast.session import materialise, prepare_session, scratch_path
 from standcast.sources.exports import read_export_files
+from standcast.sources.state import merge_state, read_state
 from standcast.sources.tables import read_table, table_exists, table_path, write_load
 
 LEDGER = "_loaded_exports"
@@ -84,25 +85,12 @@ def late_export_lines(spark: SparkSession, tables: str) -> DataFrame:
     return req.unionByName(dis)
 
 
-def latest_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """One row per non-NULL ``key``: the row with the greatest ``order`` values (NULL least).
-
-    A max over a struct whose leading fields are the order columns; the
-    aggregate is partial per task, so a key stored many times is combined
-    before the shuffle.
-    """
-    rest = [c for c in df.columns if c != key and c not in order]
-    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
-    best = (df.where(F.col(key).isNotNull()).groupBy(key)
-            .agg(F.max(packed).alias("_best")))
-    return best.select(key, *[F.col(f"_best.{c}").alias(c) for c in order + rest]).select(*df.columns)
-
-
 def upsert_dispatch_state(spark: SparkSession, tables: str) -> DataFrame:
-    """Current state per dispatch_id after merging the accepted dispatch export files."""
-    stored = read_table(spark, tables, "dispatch")
-    incoming = ingest_dispatch_export(spark, tables)
-    return latest_per_key(stored.unionByName(incoming), "dispatch_id", ["created_at", "status"])
+    """Current state per dispatch_id after merging the accepted dispatch export files into the stored one."""
+    path = scratch_path(spark, "dispatch-state")
+    merge_dispatch_state(read_table(spark, tables, "dispatch"), path)
+    merge_dispatch_state(ingest_dispatch_export(spark, tables), path)
+    return read_state(spark, path, TABLES["dispatch"].schema).select(TABLES["dispatch"].columns)
 
 
 # ---------------------------------------------------------------------------
@@ -123,6 +111,11 @@ def loaded_files(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
     return spark.read.parquet(path).select("export_file")
 
 
+def record_loaded(files: DataFrame, warehouse: str, table: str) -> None:
+    """Note in the table's ledger that ``files`` (export_file) were loaded."""
+    files.write.mode("append").parquet(f"{warehouse.rstrip('/')}/{LEDGER}_{table}.parquet")
+
+
 def load_export(spark: SparkSession, raw: DataFrame, export: str, warehouse: str) -> DataFrame:
     """Append the accepted, not yet loaded files of an export to their table.
 
@@ -143,7 +136,7 @@ def load_export(spark: SparkSession, raw: DataFrame, export: str, warehouse: str
     (export_violations(converted).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("export_file")
      .parquet(table_path(warehouse, f"{table}_quarantine")))
-    todo.write.mode("append").parquet(f"{warehouse.rstrip('/')}/{LEDGER}_{table}.parquet")
+    record_loaded(todo, warehouse, table)
     report = load_report(converted, EXPORT_KIND[export])
     now = todo.withColumn("now", F.lit(True))
     return report.join(now, "export_file", "left").withColumn(
@@ -151,10 +144,9 @@ def load_export(spark: SparkSession, raw: DataFrame, export: str, warehouse: str
     ).select(*report.columns)
 
 
-def merge_dispatch_state(spark: SparkSession, tables: str, state_path: str) -> None:
-    """Rewrite the keyed dispatch state table from stored rows and accepted exports.
+def merge_dispatch_state(rows: DataFrame, path: str) -> int:
+    """Merge dispatches into the state table at ``path``: the last created_at, then the last status, wins.
 
-    Taking the greatest (created_at, status) per dispatch_id is idempotent,
-    so merging the same files again leaves the table unchanged.
+    Returns the number of buckets rewritten, which is 0 for rows merged before.
     """
-    upsert_dispatch_state(spark, tables).write.mode("overwrite").parquet(state_path)
+    return merge_state(rows, path, "dispatch_id", ["created_at", "status"])

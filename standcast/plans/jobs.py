@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 
 from standcast.functions.clock import as_date, as_instant, day_start, window_start
 from standcast.operators.demand import count_demand, demand_events
-from standcast.plans.demand import backfill_events, backfill_stand_demand, run_dates
+from standcast.plans.demand import (backfill_events, backfill_stand_demand, run_dates,
+                                     stand_demand_24h)
 from standcast.plans.history import _records, latest_run_rows, restore_weight_snapshot
 from standcast.plans.ingest import landed_export, load_export
 from standcast.plans.weights import (held_out_metrics, train_cells, train_stand_weights_28d,
                                      weights_from_predictions)
-from standcast.schemas import BACKFILL_DEMAND, TABLES
+from standcast.schemas import TABLES
 from standcast.session import materialise, prepare_session, scratch_path
-from standcast.sources.tables import (append_daily, read_table, replace_snapshot, scan_time_range,
-                                      table_exists, write_load)
+from standcast.sources.tables import (CATALOG_TABLES, LOAD_COLUMN, PARTITION_COLUMN, append_daily,
+                                      clear_partition, create_tables, read_table, replace_snapshot,
+                                      scan_time_range, table_exists, table_path, write_load)
 
 log = logging.getLogger(__name__)
 
@@ -103,8 +105,9 @@ def daily_run(spark: SparkSession, history: str | None, warehouse: str, landing:
             log.warning("the demand model is worse than the mean: %s", summary["metrics"])
         weights = materialise(weights_from_predictions(trained.scored, stands, run_ts), "weights")
         replace_snapshot(weights, warehouse, "stand_weight")
-        append_daily(weights.withColumnRenamed("updated_at", "created_at"), warehouse,
-                     "stand_weight_history")
+        # The stamp is the load id, so a retried run replaces its rows.
+        write_load(weights.withColumnRenamed("updated_at", "created_at"), warehouse,
+                   "stand_weight_history", F.lit(f"daily-{run_ts:%Y%m%dT%H%M%S}"))
         summary["stale"] = False
         published = read_table(spark, warehouse, "stand_weight")
     else:
@@ -133,14 +136,15 @@ def write_backfill_demand(spark: SparkSession, tables: str, out: str, first_day=
                           last_day="2026-06-28", tz: str = "UTC") -> None:
     """Write the backfilled demand tables, one partition per run_date (reruns replace dates).
 
-    A date without demand gets one row without a stand and with demand 0, which
-    replaces what an earlier run wrote for it.
+    A date that has no demand any more loses the rows that an earlier run wrote for it.
     """
-    days = spark.createDataFrame([(d,) for d in run_dates(first_day, last_day)], "run_date date")
-    found = backfill_stand_demand(spark, tables, first_day, last_day, tz)
-    df = days.join(found, "run_date", "left").fillna(0, ["demand"])
-    (df.select(*[f.name for f in BACKFILL_DEMAND.fields]).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(out))
+    found = materialise(backfill_stand_demand(spark, tables, first_day, last_day, tz), "backfill-demand")
+    (found.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_date").parquet(out))
+    filled = {r[0] for r in found.select("run_date").distinct().collect()}
+    for day in run_dates(first_day, last_day):
+        if day not in filled:
+            clear_partition(found.drop("run_date").schema, spark, out, f"run_date={day}")
 
 
 def backfill_stand_weights(spark: SparkSession, tables: str, first_day="2026-06-09",
@@ -179,8 +183,8 @@ def write_backfill_weights(spark: SparkSession, tables: str, warehouse: str,
                            trees: int | None = None) -> None:
     """Append each date's weights to the history in date order and refresh the snapshot.
 
-    History is day-partitioned by the run stamp, so rerunning a date replaces
-    that date's rows instead of adding more.
+    Rerunning a date replaces the rows that an earlier backfill wrote for it, also
+    when it has none any more.
     """
     weights = materialise(backfill_stand_weights(spark, tables, first_day, last_day, trees), "backfill-weights")
     dates = sorted(r["run_date"] for r in weights.select("run_date").distinct().collect())
@@ -188,6 +192,9 @@ def write_backfill_weights(spark: SparkSession, tables: str, warehouse: str,
         day = weights.where(F.col("run_date") == F.lit(d)).drop("run_date")
         write_load(day.withColumnRenamed("updated_at", "created_at"), warehouse,
                    "stand_weight_history", F.lit(f"backfill-{d}"))
+    for d in set(run_dates(first_day, last_day)) - set(dates):
+        clear_partition(TABLES["stand_weight_history"].schema, spark,
+                        table_path(warehouse, "stand_weight_history"), f"event_date={d}/load_id=backfill-{d}")
     if dates:
         replace_snapshot(weights.where(F.col("run_date") == F.lit(dates[-1])).drop("run_date"),
                          warehouse, "stand_weight")
@@ -211,3 +218,38 @@ def write_weights_28d(spark: SparkSession, tables: str, warehouse: str, as_of=No
 def restore_snapshot(spark: SparkSession, tables: str, warehouse: str) -> None:
     """Replace the weight snapshot with the latest run of the history."""
     replace_snapshot(restore_weight_snapshot(spark, tables), warehouse, "stand_weight")
+
+
+def publish_tables(spark: SparkSession, tables: str, warehouse: str, database: str) -> None:
+    """Fill a new ``warehouse`` from ``tables`` and make its six tables known to SQL.
+
+    Loaded tables keep their rows; demand and weights are those of the last day
+    and the last run.
+    """
+    for name in ("dispatch_request", "dispatch", "stand_weight_history"):
+        if not table_exists(spark, warehouse, name):
+            append_daily(read_table(spark, tables, name), warehouse, name)
+    for name, rows in (("taxi_stands", read_table(spark, tables, "taxi_stands")),
+                       ("demand_aggregated", stand_demand_24h(spark, tables)),
+                       ("stand_weight", restore_weight_snapshot(spark, tables))):
+        if not table_exists(spark, warehouse, name):
+            replace_snapshot(rows, warehouse, name)
+    create_tables(spark, warehouse, database)
+
+
+def catalog_columns(spark: SparkSession, tables: str) -> DataFrame:
+    """What SQL sees of the job's six tables: per column its place, its type and how often it is filled."""
+    prepare_session(spark)
+    warehouse = scratch_path(spark, "catalog")
+    database = "standcast_" + warehouse[-12:]
+    publish_tables(spark, tables, warehouse, database)
+    parts = []
+    for name in CATALOG_TABLES:
+        table = spark.table(f"{database}.{name}")
+        columns = [(c, kind) for c, kind in table.dtypes if c not in (PARTITION_COLUMN, LOAD_COLUMN)]
+        counts = table.agg(F.count("*").alias("rows"), *[F.count(c).alias(f"filled_{c}") for c, _ in columns])
+        parts.append(counts.select(F.lit(name).alias("table_name"), "rows", F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("position"), F.lit(kind).alias("column_type"),
+                     F.col(f"filled_{c}").alias("filled")) for i, (c, kind) in enumerate(columns, 1)]))))
+    return reduce(DataFrame.unionByName, parts).select("table_name", "column_name", "position", "column_type",
+                                                       "rows", "filled")

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from standcast.functions.clock import as_instant, hours_between, instant_lit
 from standcast.functions.geo import in_box
 from standcast.functions.text import is_valid_json
-from standcast.plans.ingest import latest_per_key
 from standcast.schemas import JSON_COLUMNS, TABLES
 from standcast.session import prepare_session
 from standcast.settings import DEFAULT_AS_OF, SERVICE_AREA
+from standcast.sources.state import latest_per_key
 from standcast.sources.tables import read_table, scan_time_range
 
 

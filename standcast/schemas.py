@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
-                               StructType, TimestampType, DateType)
+                               StructType, TimestampType)
 
 
 def _schema(*fields: tuple) -> StructType:
@@ -56,10 +56,6 @@ VIOLATIONS = _schema(
     ("reason", StringType()), ("raw_value", StringType()),
 )
 
-BACKFILL_DEMAND = StructType([StructField("run_date", DateType(), True)]
-                             + list(DEMAND_AGGREGATED.fields))
-
-
 def export_schema(table_schema: StructType) -> StructType:
     """Raw export layout: file name, 1-based line number, then every column as text."""
     return StructType([StructField("export_file", StringType(), True),

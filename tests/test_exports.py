@@ -27,7 +27,7 @@ def test_fields_are_matched_by_name(spark, scratch_dir):
     write_export(scratch_dir, "requests_4.csv.gz", ["a", "b", "c"])
     write_export(scratch_dir, "dispatches_1.csv.gz", ["z"], ["0"])
     rows = read_export_files(spark, scratch_dir, "requests", ["a", "b", "c"]).collect()
-    assert sorted(map(tuple, rows)) == [("requests_1.csv.gz", 1, "1", ROUTE, None),
+    assert sorted(map(tuple, rows)) == [("requests_1.csv.gz", 1, "1", ROUTE, ""),
                                         ("requests_1.csv.gz", 2, "2", "x,y", "3"),
                                         ("requests_2.csv.gz", 1, "8", None, "9")]
     assert read_export_files(spark, scratch_dir, "stands", ["a"]).count() == 0

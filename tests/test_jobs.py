@@ -104,4 +104,4 @@ def test_backfill_replaces_a_date_that_became_empty(spark, sf0001, scratch_dir):
         rows.where(F.lit(name != "dispatch")).write.parquet(f"{tables}/{name}.parquet")
     jobs.write_backfill_demand(spark, tables, out, "2026-06-11", "2026-06-11")
     after = dict(spark.read.parquet(out).groupBy(F.dayofmonth("run_date")).sum("demand").collect())
-    assert after == {10: before[10], 11: 0}
+    assert after == {10: before[10]}

@@ -6,8 +6,8 @@ import os
 
 import pytest
 
-from standcast.plans import (demand, demand_sql, history, history_sql, quality, quality_sql,
-                             weights, weights_sql)
+from standcast.plans import (demand, demand_sql, history, history_sql, quality, quality_sql, riders,
+                             riders_sql, weights, weights_sql)
 from tests.conftest import data_root
 from tests.oracle import assert_matches
 
@@ -30,6 +30,7 @@ CASES = [
     (demand.backfill_stand_demand, demand_sql.BACKFILL_STAND_DEMAND_SQL),
     (demand.fulfilment_by_day, demand_sql.FULFILMENT_BY_DAY_SQL),
     (demand.pickup_density_grid, demand_sql.PICKUP_DENSITY_GRID_SQL),
+    (riders.rider_trip_attempts, riders_sql.RIDER_TRIP_ATTEMPTS_SQL),
     (quality.distinct_request_rows, quality_sql.DISTINCT_REQUEST_ROWS_SQL),
     (quality.duplicate_row_report, quality_sql.DUPLICATE_ROW_REPORT_SQL),
     (quality.request_restatements, quality_sql.REQUEST_RESTATEMENTS_SQL),
