@@ -27,12 +27,18 @@ from .frames import read_table, small_batches, tokenizer_file
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 UNDETERMINED = "und"
-#: Pieces of up to 8 bytes fit one 64-bit key, so they are looked up exactly.
-PIECE_BYTES = 8
-#: Longer words are cut here, which keeps their probabilities within a double.
-WORD_BYTES = 40
+#: Pieces of up to 8 bytes fit one 64-bit key.  Longer ones are found by their last 8 bytes.
+KEY_BYTES = 8
+#: The forward pass takes words together whose bytes, each as long as the longest, are this many.
+BYTES_AT_ONCE = 400_000
+#: Pieces are looked up for so many ends of all words at a time.
+ENDS_AT_ONCE = 20_000
+#: After so many bytes of a word its probability is scaled back to 1; values are kept below a limit.
+SCALED_AFTER, HIGHEST = 8, 1e250
 #: The model learns from about so many documents of each language.
 SAMPLE_DOCS = 800
+#: A document's hash is one of so many draws, which is exact for any number of documents.
+DRAWS = 1 << 53
 TRAINING_ROUNDS = 3
 TRAINED_AT_ONCE = 5_000
 #: Expected counts are added up as multiples of one over this, so that their order doesn't matter.
@@ -46,78 +52,136 @@ MIN_SCORE = 0.5
 NO_LETTERS = bytes(c for c in range(33, 127) if not chr(c).isalpha())
 
 
+class Vocabulary:
+    """All pieces of a tokenizer's file and all single bytes, by number."""
+
+    def __init__(self, path: str) -> None:
+        with open(path, "rb") as lines:
+            pieces = {base64.b64decode(line.split()[0]) for line in lines if line.strip()}
+        pieces |= {bytes([b]) for b in range(1, 256)}
+        pieces = sorted((p for p in pieces if p[0]), key=lambda p: (len(p) > KEY_BYTES, p.rjust(KEY_BYTES, b"\0")))
+        short = [int.from_bytes(p, "big") for p in pieces if len(p) <= KEY_BYTES]
+        self.pieces = pieces
+        self.longest = max(map(len, pieces))
+        self.keys = np.array(short, np.uint64)
+        #: Longer pieces and their numbers by their last bytes.
+        self.by_end: dict[int, list[tuple[bytes, int]]] = {}
+        for number, piece in enumerate(pieces[len(short):], len(short)):
+            self.by_end.setdefault(int.from_bytes(piece[-KEY_BYTES:], "big"), []).append((piece, number))
+        self.ends = np.array(sorted(self.by_end), np.uint64)
+
+    def __len__(self) -> int:
+        return len(self.pieces)
+
+
 @dataclass
 class LanguageModel:
-    """Sorted piece keys and, for each piece and language, a probability."""
+    """For each piece of a vocabulary and each language, a probability."""
 
     languages: list[str]
-    keys: np.ndarray
+    vocabulary: Vocabulary
     probability: np.ndarray
 
 
-def vocabulary_keys(path: str) -> np.ndarray:
-    """Sorted 64-bit keys of the vocabulary's pieces of up to 8 bytes, all single bytes included."""
-    with open(path, "rb") as lines:
-        pieces = {base64.b64decode(line.split()[0]) for line in lines if line.strip()}
-    pieces |= {bytes([b]) for b in range(1, 256)}
-    return np.unique([int.from_bytes(p, "big") for p in pieces
-                      if len(p) <= PIECE_BYTES and p[0]]).astype(np.uint64)
-
-
 def words_of(text: str | None) -> list[bytes]:
     """Lower-case words of a text without ASCII digits and symbols; none if it has no letter."""
     if not text or not any(map(str.isalpha, text)):
         return []
-    plain = text.lower().encode("utf-8", "ignore").translate(None, NO_LETTERS + b"\0")
-    words = plain.split()
-    if words and max(map(len, words)) >= WORD_BYTES:
-        words = [w[i:i + WORD_BYTES - 1] for w in words for i in range(0, len(w), WORD_BYTES - 1)]
-    return words
+    return text.lower().encode("utf-8", "ignore").translate(None, NO_LETTERS + b"\0").split()
 
 
-def _pieces(words: list[bytes], keys: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """For each end and length: (end, length, rows of words with such a piece, piece numbers)."""
-    longest = max(map(len, words)) + 1
-    letters = np.frombuffer(b"".join([(b" " + w).ljust(longest, b"\0") for w in words]), np.uint8)
-    letters = np.ascontiguousarray(letters.reshape(len(words), longest).T).astype(np.uint64)
-    for end in range(1, longest + 1):
-        rows = np.flatnonzero(letters[end - 1])
-        key = np.zeros(len(rows), np.uint64)
-        for length in range(1, min(end, PIECE_BYTES) + 1):
-            key |= letters[end - length][rows] << np.uint64(8 * (length - 1))
-            at = np.searchsorted(keys, key)
-            known = keys[np.minimum(at, len(keys) - 1)] == key
-            yield end, length, rows[known], at[known]
-
-
-def log_probabilities(words: list[bytes], model: LanguageModel) -> np.ndarray:
-    """The log-probability of each word in each language, over all segmentations."""
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``wanted`` are in the sorted ``keys``, and where."""
+    at = np.searchsorted(keys, wanted)
+    known = keys[np.minimum(at, len(keys) - 1)] == wanted if len(keys) else np.zeros(len(wanted), bool)
+    return known, at
+
+
+def _pieces(words: list[bytes], vocabulary: Vocabulary) -> Iterator[tuple[int, np.ndarray, list[tuple]]]:
+    """For each end: (end, rows of words that reach it, [(length, rows with such a piece, piece numbers)])."""
     longest = max(map(len, words)) + 1
-    forward = np.zeros((longest + 1, len(words), len(model.languages)))
-    forward[0] = 1
-    for end, length, rows, piece in _pieces(words, model.keys):
-        forward[end, rows] += forward[end - length, rows] * model.probability[piece]
+    spaced = [b" " + w for w in words]
+    before = b"\0" * (KEY_BYTES * len(words))
+    letters = np.frombuffer(b"".join([w.ljust(longest, b"\0") for w in spaced]), np.uint8)
+    letters = np.concatenate([np.frombuffer(before, np.uint8).reshape(KEY_BYTES, len(words)),
+                              letters.reshape(len(words), longest).T]).astype(np.uint64)
+    block = max(1, ENDS_AT_ONCE // len(words))
+    for first in range(1, longest + 1, block):
+        ends = np.arange(first, min(first + block, longest + 1))
+        reached = letters[ends + KEY_BYTES - 1] > 0
+        key, found = np.zeros(reached.shape, np.uint64), []
+        for length in range(1, KEY_BYTES + 1):
+            key |= letters[ends + KEY_BYTES - length] << np.uint64(8 * (length - 1))
+            known, at = _find(vocabulary.keys, key)
+            known &= reached & (ends >= length)[:, None]
+            end, row = np.nonzero(known)
+            found.append((length, np.searchsorted(end, np.arange(len(ends) + 1)).tolist(), row, at[known]))
+        longer: dict[int, dict[int, list[tuple[int, int]]]] = {}
+        near = _find(vocabulary.ends, key)[0] & reached & (ends > KEY_BYTES)[:, None]
+        for i, row in np.argwhere(near).tolist():
+            for piece, number in vocabulary.by_end[int(key[i, row])]:
+                if spaced[row].endswith(piece, 0, first + i):
+                    longer.setdefault(i, {}).setdefault(len(piece), []).append((row, number))
+        for i, end in enumerate(ends.tolist()):
+            pieces = [(length, row[cuts[i]:cuts[i + 1]], at[cuts[i]:cuts[i + 1]])
+                      for length, cuts, row, at in found if cuts[i] < cuts[i + 1]]
+            pieces += [(length, *np.array(pairs).T) for length, pairs in longer.get(i, {}).items()]
+            yield end, np.flatnonzero(reached[i]), pieces
+
+
+def _alike(words: list[bytes]) -> Iterator[slice]:
+    """Slices of ``words``, which are sorted by length, that the forward pass can take together."""
+    start = 0
+    for i, word in enumerate(words):
+        if i > start and (i + 1 - start) * (len(word) + 1) > BYTES_AT_ONCE:
+            yield slice(start, i)
+            start = i
+    if words:
+        yield slice(start, len(words))
+
+
+def log_probabilities(words: list[bytes], model: LanguageModel, steps: list | None = None) -> np.ndarray:
+    """The log-probability of each word in each language, over all segmentations.
+
+    Only the values of the last bytes are kept, as many as a piece can have, and
+    scaled on the way, so words may have any length.  ``steps`` receives every
+    (end, length, rows, piece numbers, share): how likely a word that has a cut
+    at ``end`` has this piece before it.
+    """
     ends = np.array([len(w) + 1 for w in words])
-    return np.log(forward[ends, np.arange(len(words))])
+    kept = min(model.vocabulary.longest, int(ends.max())) + 1
+    forward = np.zeros((kept, len(words), len(model.languages)))
+    forward[0] = 1
+    scale, total = np.zeros(forward.shape[1:]), np.zeros(forward.shape[1:])
+    for end, rows, found in _pieces(words, model.vocabulary):
+        now = forward[end % kept]
+        now[:] = 0
+        parts = [forward[(end - length) % kept, having] * model.probability[piece]
+                 for length, having, piece in found]
+        for (_, having, _), part in zip(found, parts):
+            now[having] += part
+        if steps is not None:
+            steps += [(end, length, having, piece, part / now[having])
+                      for (length, having, piece), part in zip(found, parts)]
+        last = rows[ends[rows] == end]
+        total[last] = np.log(now[last]) + scale[last]
+        if end % SCALED_AFTER == 0 and end < ends.max():
+            reached = now[rows]
+            scale[rows] += np.log(reached)
+            forward[:, rows] = np.minimum(forward[:, rows] / reached, HIGHEST)
+    return total
 
 
 def _expected_counts(words: list[bytes], weight: np.ndarray, model: LanguageModel) -> np.ndarray:
     """How often each piece is used in each language, in expectation over all segmentations."""
-    steps = list(_pieces(words, model.keys))
-    longest = max(map(len, words)) + 1
-    forward = np.zeros((longest + 1, len(words), len(model.languages)))
-    backward = np.zeros_like(forward)
-    forward[0] = 1
-    for end, length, rows, piece in steps:
-        forward[end, rows] += forward[end - length, rows] * model.probability[piece]
-    ends = np.array([len(w) + 1 for w in words])
-    every = np.arange(len(words))
-    backward[ends, every] = weight / forward[ends, every]
+    steps: list[tuple] = []
+    log_probabilities(words, model, steps)
+    cut = np.zeros((max(map(len, words)) + 2, len(words), len(model.languages)))
+    cut[[len(w) + 1 for w in words], np.arange(len(words))] = weight
     counts = np.zeros_like(model.probability)
-    for end, length, rows, piece in reversed(steps):
-        used = backward[end, rows] * model.probability[piece]
-        backward[end - length, rows] += used
-        used *= forward[end - length, rows]
+    for end, length, rows, piece, share in reversed(steps):
+        used = cut[end, rows] * share
+        cut[end - length, rows] += used
         for i in range(counts.shape[1]):
             counts[:, i] += np.bincount(piece, used[:, i], len(counts))
     return counts
@@ -131,17 +195,19 @@ def fit_languages(labelled: DataFrame, vocabulary: str, lang_col: str = "lang",
     About ``sample_docs`` documents of each language are drawn by a hash of
     their id.  Expectation-maximisation fits the probabilities to all their
     words: executors sum the expected counts, and only those of whole pieces
-    reach the driver.  Rows whose language or text is null teach nothing.
+    reach the driver.  Rows whose language or text is null teach nothing, and
+    without any other the model knows no language.
     """
     rows = labelled.select(F.col(lang_col).cast("string").alias("lang"),
                            F.col(text_col).cast("string").alias("text"),
                            F.xxhash64(id_col).alias("draw")).where("lang is not null")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    known = Vocabulary(vocabulary)
     if not sizes:
-        raise ValueError("no document has a language to learn from")
+        return LanguageModel([], known, np.zeros((len(known), 0)))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items()
-                           for x in (lang, min(10_000, math.ceil(1e4 * sample_docs / n)))])
-    drawn = rows.where(F.pmod("draw", F.lit(10_000)) < share[F.col("lang")])
+                           for x in (lang, min(DRAWS, math.ceil(DRAWS * sample_docs / n)))])
+    drawn = rows.where(F.pmod("draw", F.lit(DRAWS)) < share[F.col("lang")])
 
     def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -161,8 +227,7 @@ def fit_languages(labelled: DataFrame, vocabulary: str, lang_col: str = "lang",
         .repartition(labelled.sparkSession.sparkContext.defaultParallelism, "word")
         .sortWithinPartitions(F.length("word"), "word"), "language-words")
     languages = sorted(r[0] for r in words.select(F.explode(F.map_keys("n"))).distinct().collect())
-    keys = vocabulary_keys(vocabulary)
-    model = LanguageModel(languages, keys, np.full((len(keys), len(languages)), 1 / len(keys)))
+    model = LanguageModel(languages, known, np.full((len(known), len(languages)), 1 / len(known)))
     if not languages:
         return model
     weighted = words.select("word", F.array(*[F.coalesce(F.col("n")[lang], F.lit(0))
@@ -172,7 +237,7 @@ def fit_languages(labelled: DataFrame, vocabulary: str, lang_col: str = "lang",
         used = (weighted.mapInArrow(_count_pieces(model), "piece long, lang long, n long")
                 .groupBy("piece", "lang").agg(F.sum("n").alias("n")).toPandas())
         counts[used["piece"], used["lang"]] += used["n"] / COUNT_STEPS
-        model = LanguageModel(languages, keys, counts / counts.sum(axis=0))
+        model = LanguageModel(languages, known, counts / counts.sum(axis=0))
     return model
 
 
@@ -182,9 +247,9 @@ def _count_pieces(model: LanguageModel) -> Callable[[Iterable[pa.RecordBatch]],
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros_like(model.probability)
         for batch in small_batches(batches, TRAINED_AT_ONCE):
-            if batch.num_rows:
-                weights = np.array(batch.column(1).to_pylist(), dtype=float)
-                counts += _expected_counts(batch.column(0).to_pylist(), weights, model)
+            words, weights = batch.column(0).to_pylist(), np.array(batch.column(1).to_pylist(), dtype=float)
+            for some in _alike(words):
+                counts += _expected_counts(words[some], weights[some], model)
         steps = np.rint(counts * COUNT_STEPS).astype(np.int64)
         piece, lang = np.nonzero(steps)
         yield pa.RecordBatch.from_pydict({"piece": piece, "lang": lang, "n": steps[piece, lang]})
@@ -202,8 +267,8 @@ class Classifier:
 
     def _learn(self, words: set[bytes]) -> None:
         new = sorted(words.difference(self.known), key=len)
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
+        for some in _alike(new):
+            part = new[some]
             self.known.update(zip(part, range(len(self.known), len(self.known) + len(part))))
             self.scores.append(log_probabilities(part, self.model))
         if len(self.scores) > 1:
@@ -266,8 +331,13 @@ def language_of_documents(spark: SparkSession, tables: str,
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The documents whose language can be told; texts without letters or too mixed go."""
+    """The documents whose language can be told; texts without letters or too mixed go.
+
+    If no document has a language to learn from, all stay.
+    """
     model = fit_languages(docs.where(~F.coalesce(is_held_out(), F.lit(False))),
                           tokenizer_file(VOCABULARY))
+    if not model.languages:
+        return docs
     found = predict_language(docs, model)
     return docs.where((found["lang"] != UNDETERMINED) & (found["score"] >= MIN_SCORE))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import zlib
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -133,14 +135,38 @@ def test_language_of_unseen_text(spark):
     names, scores = language.Classifier(model).classify([r[1] for r in rows[150:]] + [None, "12 !", "x" * 10_000])
     assert names[:50] == [r[2] for r in rows[150:]] and names[50:52] == ["und", "und"]
     assert ((0 <= scores) & (scores <= 1)).all()
-    # The forward pass equals the sum over all ways to cut a word.
-    pieces = {int(k): p for k, p in zip(model.keys, model.probability[:, 0])}
-
-    def total(rest: bytes) -> float:
-        return 1.0 if not rest else sum(pieces.get(int.from_bytes(rest[:n], "big"), 0) * total(rest[n:])
-                                        for n in range(1, min(8, len(rest)) + 1))
-    got = np.exp(language.log_probabilities([b"quick"], model))[0, 0]
-    assert got == pytest.approx(total(b" quick"))
+    assert language.Classifier(language.fit_languages(frame.limit(0), tokenizer(language.VOCABULARY))).classify(
+        ["any words"]) == (["und"], [0])
+
+
+def test_forward_pass_sums_all_segmentations():
+    """The word is made of the vocabulary's longest pieces and has well over 40 bytes."""
+    vocabulary = language.Vocabulary(tokenizer(language.VOCABULARY))
+    with open(tokenizer(language.VOCABULARY), "rb") as lines:
+        assert len(set(vocabulary.pieces)) >= sum(1 for line in lines if line.strip()) - 1
+    probability = np.random.default_rng(1).random((len(vocabulary), 2))
+    model = language.LanguageModel(["a", "b"], vocabulary, probability / probability.sum(axis=0))
+    number = {p: i for i, p in enumerate(vocabulary.pieces)}
+    words = ["quick", "действительно" * 3 + "возможность", "x" * 3000, "ありがとうございます", "a"]
+    words = sorted((w.encode() for w in words), key=len)
+    steps: list = []
+    found = language.log_probabilities(words, model, steps)
+    assert max(length for _, length, *_ in steps) > 20
+    for word, got in zip(words, found):
+        for lang in range(2):
+            total = [Fraction(1)]
+            for end in range(1, len(word) + 2):
+                pieces = ((b" " + word)[start:end] for start in range(max(0, end - 40), end))
+                total.append(sum(total[end - len(p)] * Fraction(model.probability[number[p], lang])
+                                 for p in pieces if p in number).limit_denominator(10 ** 400) if len(word) < 200
+                             else Fraction(0))
+            if len(word) < 200:
+                want = math.log(total[-1].numerator) - math.log(total[-1].denominator)
+                assert got[lang] == pytest.approx(want)
+    assert np.isfinite(found).all()
+    counts = language._expected_counts(words, np.ones((len(words), 2)), model)
+    spelled = sum(np.array([len(p) for p in vocabulary.pieces]) @ counts)
+    assert spelled == pytest.approx(2 * sum(len(w) + 1 for w in words))
 
 
 def test_language_of_few_words_beside_a_large_one(spark):
