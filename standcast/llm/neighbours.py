@@ -139,8 +139,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = NEAREST
     """(query_id, rank, vec_id, score): the nearest vectors found for each query.
 
     ``queries`` (vec_id, vector) are never their own neighbours.  Nearness is the
-    cosine in double precision; ties go to the smaller id.  Repeated ids count
-    once for each distinct vector.  Vectors of another length than the query's
+    cosine in double precision; ties go to the smaller id.  Repeated rows count
+    once, and of several vectors with one id the nearest.  Vectors of another length than the query's
     are no candidates.  Fewer vectors than ``count`` give fewer rows.
     """
     rows = usable_vectors(vectors, id_col, vector_col).distinct()
@@ -151,7 +151,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = NEAREST
     firsts = materialise(firsts.withColumn("width", F.size("vector")), "distinct-vectors")
     shards = max(1, -(-firsts.count() // shard_vectors))
     spread = firsts.withColumn("shard", F.pmod(F.col("key"), F.lit(shards)))
-    asked = queries.withColumn("width", F.size("vector")).withColumn(
+    asked = queries.distinct().withColumn("width", F.size("vector")).withColumn(
         "shard", F.expr(f"explode(sequence(0L, {shards - 1}L))"))
 
     def search(_: tuple, index: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
@@ -163,13 +163,16 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = NEAREST
             graph = SmallWorld(units)
             for query, unit in zip(wanted["vec_id"], unit_rows(np.stack(wanted["vector"]))):
                 hits = graph.search(unit, count + 1)
-                near = sorted((-float(s), int(i)) for s, n in zip(units[hits] @ unit, hits)
-                              for i in ids[n] if i != query)
-                found += [(query, i, -s) for s, i in near[:count]]
+                near: dict[int, float] = {}
+                for far, i in sorted((-float(s), int(i)) for s, n in zip(units[hits] @ unit, hits)
+                                     for i in ids[n] if i != query):
+                    near.setdefault(i, -far)
+                found += [(query, i, score) for i, score in list(near.items())[:count]]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
     hits = spread.groupBy("shard", "width").cogroup(asked.groupBy("shard", "width")).applyInPandas(
         search, "query_id long, vec_id long, score double")
+    hits = hits.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.withColumn("rank", rank).where(F.col("rank") <= count).select(
         "query_id", "rank", "vec_id", "score")

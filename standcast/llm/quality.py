@@ -9,6 +9,7 @@ it is kept from turning negative.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ from .frames import read_table
 #: Bounds of the training data: trusted positives and unlabelled documents.
 SAMPLE_POSITIVES = 4000
 SAMPLE_UNLABELLED = 8000
+#: A document's hash is one of so many draws, which is exact for any number of documents.
+DRAWS = 1 << 53
 GOOD_FROM = 0.7
 #: Each feature is cut at these quantiles of the unlabelled text.
 CUTS = np.r_[0.02, 0.05, np.linspace(0.1, 0.9, 9), 0.93, 0.95, 0.97, 0.98, 0.99]
@@ -72,6 +75,9 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.encode(features) @ self.weights, -30, 30)))
 
 
+UNTRAINED = QualityModel(np.zeros((len(FEATURES), 0)), np.zeros(1))
+
+
 def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray,
                             prior: float) -> QualityModel:
     """Minimise the non-negative unbiased risk of a logistic model by gradient descent."""
@@ -120,11 +126,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_positives: int = SAMP
     The class prior is the share of good documents among the labelled ones.
     About ``sample_positives`` good and ``sample_unlabelled`` other documents,
     drawn by a hash of their id, reach the driver as a dozen numbers each.
+    Without a good document to learn from, every text scores one half.
     """
     labels = labels.where("doc_id is not null and quality is not null")
     marked, good = labels.agg(F.count("*"), F.count_if(F.col("quality") == 1)).first()
     if not good:
-        raise ValueError("no document is labelled as good")
+        return UNTRAINED
     positive = labels.where((F.col("quality") == 1) & _drawn(good, sample_positives))
     positive = positive.select(F.col("doc_id").alias("good_id")).distinct()
     seen = docs.join(F.broadcast(positive), docs["doc_id"] == F.col("good_id"), "left").select(
@@ -132,18 +139,17 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_positives: int = SAMP
         F.coalesce(_drawn(docs.count(), sample_unlabelled), F.lit(False)).alias("mixed"))
     rows = (seen.where("good or mixed")
             .select("good", "mixed", features_of(F.col("text")).alias("features")).toPandas())
-    if not len(rows):
-        raise ValueError("no labelled document was found")
-    features = np.array(rows["features"].tolist(), dtype=float)
     is_good, mixed = rows["good"].to_numpy(bool), rows["mixed"].to_numpy(bool)
-    return fit_positive_unlabelled(features[is_good] if is_good.any() else features,
-                                   features[mixed] if mixed.any() else features, good / marked)
+    if not is_good.any() or not mixed.any():
+        return UNTRAINED
+    features = np.array(rows["features"].tolist(), dtype=float)
+    return fit_positive_unlabelled(features[is_good], features[mixed], good / marked)
 
 
 def _drawn(rows: int, wanted: int) -> F.Column:
     """True for about ``wanted`` of ``rows`` rows, by a hash of doc_id."""
-    return F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(1_000_000)) < int(
-        1e6 * min(1, wanted / max(rows, 1)))
+    return F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(DRAWS)) < math.ceil(
+        DRAWS * min(1, wanted / max(rows, 1)))
 
 
 def quality_score(model: QualityModel, text: F.Column) -> F.Column:
@@ -173,5 +179,6 @@ def quality_of_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The documents whose quality score reaches the threshold."""
-    return docs.where(quality_score(_trained(docs, tables), docs["text"]) >= GOOD_FROM)
+    """The documents whose quality score reaches the threshold; all, if there was nothing to learn from."""
+    model = _trained(docs, tables)
+    return docs if model is UNTRAINED else docs.where(quality_score(model, docs["text"]) >= GOOD_FROM)

@@ -92,11 +92,14 @@ def _all(rule: tuple[Condition, ...]) -> Column:
     return F.expr(" and ".join(f"({c})" for c in rule) or "true")
 
 
-def learn_rules(labelled: DataFrame) -> list[tuple[Condition, ...]]:
+def learn_rules(labelled: DataFrame, max_rules: int = MAX_RULES,
+                max_conditions: int = MAX_CONDITIONS) -> list[tuple[Condition, ...]]:
     """Rules that reject bad documents, from counts with a boolean column ``bad``.
 
     Two thirds of the rows grow the rules and one third prunes them.  Only
-    counts for each feature and threshold reach the driver.
+    counts for each feature and threshold reach the driver.  Learning ends when
+    no new rule is right often enough, or after ``max_rules``, which have up to
+    ``max_conditions`` each.
     """
     cuts = labelled.agg(*[F.percentile_approx(F.expr(f"double({e})"), QUANTILES, 10_000).alias(f)
                           for f, e in FEATURES.items()]).first()
@@ -106,8 +109,8 @@ def learn_rules(labelled: DataFrame) -> list[tuple[Condition, ...]]:
     seen = F.pmod(F.xxhash64("doc_id", F.lit("prune")), F.lit(3)) > 0
     rules: list[tuple[Condition, ...]] = []
     rest = labelled
-    while len(rules) < MAX_RULES:
-        rule = _prune(rest.where(~seen), _grow(rest.where(seen), cuts))
+    while len(rules) < max_rules:
+        rule = _prune(rest.where(~seen), _grow(rest.where(seen), cuts, max_conditions))
         if not rule:
             break
         rules.append(rule)
@@ -121,10 +124,10 @@ def _between(values: list[float]) -> list[float]:
     return [*gaps, *values[-1:]]
 
 
-def _grow(rows: DataFrame, cuts: dict[str, list[float]]) -> tuple[Condition, ...]:
+def _grow(rows: DataFrame, cuts: dict[str, list[float]], max_conditions: int) -> tuple[Condition, ...]:
     """Add the condition with the largest information gain until only bad rows are left."""
     rule: tuple[Condition, ...] = ()
-    while len(rule) < MAX_CONDITIONS:
+    while len(rule) < max_conditions:
         step = F.array(*[F.struct(F.lit(f).alias("feature"), _passed(e, cuts[f]).alias("step"))
                          for f, e in FEATURES.items()])
         table = (rows.where(_all(rule)).select("bad", F.inline(step)).groupBy("feature", "step")

@@ -191,10 +191,12 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The documents without near duplicates: the smallest doc_id of each group stays.
 
-    Rows that share a doc_id count as one document.  Documents without a doc_id
-    stay only if their whole group has none.
+    Of rows that share a doc_id any one stays.  Documents without a doc_id stay
+    only if their whole group has none.
     """
     groups = near_duplicates(docs)
     kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
     kept = kept.distinct().withColumnRenamed("doc_id", "kept_id")
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    found = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    without_id = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return found.withColumn("_without_id", without_id).dropDuplicates(["doc_id", "_without_id"]).drop("_without_id")
