@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from standcast.functions.clock import as_date, as_instant, day_start, instant_lit, window_start
 from standcast.functions.geo import in_box
-from standcast.functions.timebands import day_of_week, hour_of_day, is_weekend, time_band
+from standcast.functions.timebands import (day_of_week, hour_of_day, is_weekend, time_band,
+                                           with_time_labels)
 from standcast.operators.demand import (count_by_day, count_demand, demand_events,
                                         join_dispatch_requests)
 from standcast.operators.nearest import nearest_stand
@@ -268,6 +269,45 @@ def fulfilment_by_day(spark: SparkSession, tables: str) -> DataFrame:
             .withColumn("share", F.col("dispatched") / F.col("requests")))
 
 
+def unserved_stand_demand(spark: SparkSession, tables: str) -> DataFrame:
+    """Requests that never got a car, per nearest stand, weekday and time band.
+
+    Demand counts dispatches only, so the weights don't show these.  A request
+    counts once in every cell that its rows name.
+    """
+    prepare_session(spark)
+    requests = read_table(spark, tables, "dispatch_request",
+                          ["request_id", "requested_at", "start_latitude", "start_longitude"])
+    requests = requests.where(F.col("request_id").isNotNull() & in_box("start_latitude", "start_longitude"))
+    stands = read_table(spark, tables, "taxi_stands", ["id", "latitude", "longitude"])
+    cell = ["stand_id", "day_of_week", "time_zone"]
+    wanted = with_time_labels(nearest_stand(requests, stands), "requested_at").select(*cell, "request_id").distinct()
+    served = (read_table(spark, tables, "dispatch", ["request_id"]).where("request_id is not null").distinct()
+              .withColumn("served", F.lit(1)))
+    return (wanted.join(served, "request_id", "left").groupBy(*cell)
+            .agg(F.count("*").alias("requests"), (F.count("*") - F.count("served")).alias("unserved"))
+            .withColumn("unserved_share", F.col("unserved") / F.col("requests")))
+
+
+def stand_trip_flows(spark: SparkSession, tables: str) -> DataFrame:
+    """Requested trips between the stands nearest to both ends, per time band.
+
+    ``share`` is the part of all trips from that stand in that band.
+    """
+    prepare_session(spark)
+    requests = read_table(spark, tables, "dispatch_request", [
+        "request_id", "user_id", "requested_at", "start_latitude", "start_longitude", "end_latitude", "end_longitude"])
+    requests = requests.where(F.col("request_id").isNotNull() & in_box("start_latitude", "start_longitude")
+                              & in_box("end_latitude", "end_longitude"))
+    stands = read_table(spark, tables, "taxi_stands", ["id", "latitude", "longitude"])
+    left = nearest_stand(requests, stands, stand_col="from_stand_id", dist_col="from_km")
+    both = nearest_stand(left, stands, "end_latitude", "end_longitude", "to_stand_id", "to_km")
+    flows = both.groupBy("from_stand_id", "to_stand_id", time_band(F.hour("requested_at")).alias("time_zone")).agg(
+        F.countDistinct("request_id").alias("trips"), F.countDistinct("user_id").alias("riders"))
+    return flows.withColumn("share", F.col("trips") / F.sum("trips").over(
+        Window.partitionBy("from_stand_id", "time_zone")))
+
+
 def pickup_density_grid(spark: SparkSession, tables: str, cell_deg: float = 0.01) -> DataFrame:
     """Requested pickups per 0.01-degree cell and time band inside the service area."""
     prepare_session(spark)

@@ -147,3 +147,25 @@ FROM dispatch_request WHERE {BOX} GROUP BY ALL"""
 APPROX_DISTINCT_USERS_PER_STAND_EXACT_SQL = f"""
 SELECT stand_id, COUNT(*) AS events, COUNT(DISTINCT user_id) AS users
 FROM ({events("2026-05-31 17:00:00", extra=", r.user_id")}) GROUP BY stand_id"""
+
+_KNOWN_POINTS = _REQUEST_POINTS + " AND request_id IS NOT NULL AND " + BOX
+
+UNSERVED_STAND_DEMAND_SQL = f"""
+SELECT stand_id, CAST(isodow(requested_at) - 1 AS INTEGER) AS day_of_week, {band('hour(requested_at)')} AS time_zone,
+       COUNT(DISTINCT request_id) AS requests,
+       COUNT(DISTINCT request_id) FILTER (WHERE NOT served) AS unserved,
+       COUNT(DISTINCT request_id) FILTER (WHERE NOT served) / COUNT(DISTINCT request_id) AS unserved_share
+FROM (SELECT *, request_id IN (SELECT request_id FROM dispatch WHERE request_id IS NOT NULL) AS served
+      FROM ({nearest(_KNOWN_POINTS)})) GROUP BY ALL"""
+
+_TRIP_ENDS = f"""SELECT row_number() OVER () AS pt_no, request_id, requested_at, user_id, end_latitude, end_longitude,
+                        start_latitude AS lat, start_longitude AS lon
+                 FROM dispatch_request WHERE request_id IS NOT NULL AND {BOX} AND {BOX.replace("start_", "end_")}"""
+_FROM = f"""SELECT pt_no, request_id, requested_at, user_id, stand_id AS from_stand_id, end_latitude AS lat,
+                   end_longitude AS lon FROM ({nearest(_TRIP_ENDS)})"""
+
+STAND_TRIP_FLOWS_SQL = f"""
+SELECT *, trips / SUM(trips) OVER (PARTITION BY from_stand_id, time_zone) AS share FROM (
+  SELECT from_stand_id, stand_id AS to_stand_id, {band('hour(requested_at)')} AS time_zone,
+         COUNT(DISTINCT request_id) AS trips, COUNT(DISTINCT user_id) AS riders
+  FROM ({nearest(_FROM)}) GROUP BY ALL)"""

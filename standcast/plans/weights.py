@@ -136,6 +136,25 @@ def demand_model_metrics(spark: SparkSession, tables: str, as_of=None,
                           "r2", "is_data_sufficient", "low_quality")
 
 
+def errors_by_band(scored: DataFrame) -> DataFrame:
+    """Per time band, the cells and the errors of ``prediction`` on its test cells (NULL without any)."""
+    demand = F.when(F.col("is_test"), F.col("demand").cast("double"))
+    off = demand - F.col("prediction")
+    errors = scored.groupBy("time_zone").agg(
+        F.count("*").alias("cells"), F.count(demand).alias("test_cells"), F.avg(demand).alias("mean_demand"),
+        F.avg(F.abs(off)).alias("mae"), F.sqrt(F.avg(off * off)).alias("rmse"))
+    return errors.withColumn("relative_error", F.col("mae") / F.col("mean_demand"))
+
+
+def model_weight_quality_by_band(spark: SparkSession, tables: str, as_of=None,
+                                 trees: int | None = None) -> DataFrame:
+    """Where the four-week model is least reliable: its held-out errors per time band."""
+    t = _trained(spark, tables, as_of, 28, trees)
+    if t.scored is None:
+        return errors_by_band(t.cells.withColumn("prediction", F.lit(None).cast("double")))
+    return errors_by_band(t.scored)
+
+
 def demand_feature_importance(spark: SparkSession, tables: str, as_of=None,
                               trees: int | None = None) -> DataFrame:
     """Each feature's share of the fitted model's total loss reduction."""

@@ -105,3 +105,15 @@ def test_backfill_replaces_a_date_that_became_empty(spark, sf0001, scratch_dir):
     jobs.write_backfill_demand(spark, tables, out, "2026-06-11", "2026-06-11")
     after = dict(spark.read.parquet(out).groupBy(F.dayofmonth("run_date")).sum("demand").collect())
     assert after == {10: before[10]}
+
+
+def test_errors_by_band_add_up_to_the_whole_test_set(spark, sf0001):
+    trained = weights.train_cells(demand.stand_demand_28d(spark, sf0001), trees=3)
+    whole = weights.held_out_metrics(trained).first()
+    bands = weights.errors_by_band(trained.scored).collect()
+    assert sum(b.cells for b in bands) == trained.n
+    assert sum(b.test_cells for b in bands) == whole.n_test
+    tested = [b for b in bands if b.test_cells]
+    assert abs(sum(b.mae * b.test_cells for b in tested) / whole.n_test - whole.mae) < 1e-9
+    assert all(b.rmse >= b.mae - 1e-12 for b in tested)
+    assert all(b.mae is None for b in bands if not b.test_cells)

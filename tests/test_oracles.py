@@ -30,6 +30,8 @@ CASES = [
     (demand.backfill_stand_demand, demand_sql.BACKFILL_STAND_DEMAND_SQL),
     (demand.fulfilment_by_day, demand_sql.FULFILMENT_BY_DAY_SQL),
     (demand.pickup_density_grid, demand_sql.PICKUP_DENSITY_GRID_SQL),
+    (demand.unserved_stand_demand, demand_sql.UNSERVED_STAND_DEMAND_SQL),
+    (demand.stand_trip_flows, demand_sql.STAND_TRIP_FLOWS_SQL),
     (riders.rider_trip_attempts, riders_sql.RIDER_TRIP_ATTEMPTS_SQL),
     (quality.distinct_request_rows, quality_sql.DISTINCT_REQUEST_ROWS_SQL),
     (quality.duplicate_row_report, quality_sql.DUPLICATE_ROW_REPORT_SQL),
