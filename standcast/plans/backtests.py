@@ -42,7 +42,9 @@ def published_weight_backtest(spark: SparkSession, tables: str) -> DataFrame:
     weight = F.col("known_weight")
     demand = F.when(weight.isNotNull(), F.col("demand"))
     varies = (F.min(weight) < F.max(weight)) & (F.min(demand) < F.max(demand))
-    agreement = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr(demand.cast("double"), weight)))
+    # Built from its parts, since corr() fails on a day without any spread.
+    spread = F.stddev_pop(demand) * F.stddev_pop(weight)
+    agreement = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.covar_pop(demand, weight), spread)))
     return cells.groupBy("event_date").agg(
         F.count("*").alias("cells"), F.sum("demand").alias("demand"), F.count(weight).alias("weighted_cells"),
         F.coalesce(F.sum(demand), F.lit(0)).alias("weighted_demand"), F.when(varies, agreement).alias("correlation"))

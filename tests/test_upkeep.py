@@ -80,8 +80,10 @@ def test_one_busy_user_reaches_the_window_as_a_few_slots(spark):
     assert [r.requests for r in found] == [200_000]
 
 
-def test_weight_backtest_equals_sql_and_ignores_later_weights(spark, sf001):
-    assert_matches(backtests.published_weight_backtest(spark, sf001), sf001, backtests_sql.PUBLISHED_WEIGHT_BACKTEST_SQL)
+def test_weight_backtest_equals_sql_and_ignores_later_weights(spark, sf001, sf0001):
+    for tables in (sf001, sf0001):  # the smaller one has days on which all demand is equal
+        assert_matches(backtests.published_weight_backtest(spark, tables), tables,
+                       backtests_sql.PUBLISHED_WEIGHT_BACKTEST_SQL)
     day = date(2026, 6, 3)
     cells = spark.createDataFrame([(day, "A", 0, 2, 5), (day, "B", 0, 2, 5)], "event_date date, stand_id string, time_zone int, day_of_week int, demand long")
     midnight = datetime(2026, 6, 3)
