@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from standcast.functions.clock import as_date, as_instant, hours_between, instant_lit
 from standcast.operators.weights import attach_stand_coords
-from standcast.session import prepare_session
-from standcast.sources.tables import read_table
+from standcast.session import materialise, prepare_session, scratch_path
+from standcast.settings import MIN_CELLS_FOR_SPLIT
+from standcast.sources.tables import read_table, replace_snapshot
 
 CELL = ["stand_id", "time_zone", "day_of_week"]
 WEIGHT_FIELDS = ["stand_id", "time_zone", "day_of_week", "weight", "latitude", "longitude"]
@@ -67,6 +68,37 @@ def restore_weight_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     return latest.select(*WEIGHT_FIELDS, F.col("created_at").alias("updated_at"))
 
 
+def sound_weights(history: DataFrame, metrics: DataFrame, stands: DataFrame) -> DataFrame:
+    """Each cell's weight from its newest run with a sound model, and how many poor runs came later.
+
+    A run is poor if it was scored on enough cells to be split and predicted worse
+    than the mean (r2 below 0).  Runs without a score are sound.  A cell has one row
+    per run in the window, whatever was appended twice.
+    """
+    poor = (metrics.where((F.col("cells") >= MIN_CELLS_FOR_SPLIT) & (F.col("r2") < 0) & ~F.isnan("r2"))
+            .select(F.col("run_at").alias("created_at")).distinct().withColumn("poor", F.lit(True)))
+    runs = (history.where("weight is not null and not isnan(weight)").groupBy(*CELL, "created_at")
+            .agg(F.max("weight").alias("weight")).join(poor, "created_at", "left"))
+    newest = F.max(F.when(F.col("poor").isNull(), F.struct("created_at", "weight"))).over(Window.partitionBy(*CELL))
+    cells = (runs.withColumn("newest", newest).where("newest is not null").groupBy(*CELL, "newest")
+             .agg(F.count(F.when(F.col("created_at") > F.col("newest.created_at"), 1)).alias("withdrawn_runs")))
+    weights = cells.select(*CELL, "newest.weight", F.col("newest.created_at").alias("updated_at"), "withdrawn_runs")
+    return attach_stand_coords(weights, stands).select(*WEIGHT_FIELDS, "updated_at", "withdrawn_runs")
+
+
+def roll_back_poor_weights(spark: SparkSession, tables: str, warehouse: str | None = None) -> DataFrame:
+    """Replace the weight snapshot by the newest weights that a sound model published.
+
+    The snapshot ``stand_weight`` is written to ``warehouse``, or to a fresh folder
+    if none is named.  Returns its rows with the number of runs withdrawn for each.
+    """
+    history = _history(spark, tables)
+    stands = read_table(spark, tables, "taxi_stands", ["id", "latitude", "longitude"])
+    rows = materialise(sound_weights(history, read_table(spark, tables, "weight_run_metrics"), stands), "sound-weights")
+    replace_snapshot(rows, warehouse or scratch_path(spark, "roll-back"), "stand_weight")
+    return rows
+
+
 def refresh_history_coordinates(spark: SparkSession, tables: str) -> DataFrame:
     """Every history row with coordinates re-read from the current stand directory."""
     h = _history(spark, tables)

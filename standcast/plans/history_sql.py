@@ -7,6 +7,20 @@ SELECT stand_id, time_zone, day_of_week, weight, latitude, longitude, created_at
 FROM stand_weight_history
 WHERE created_at = (SELECT MAX(created_at) FROM stand_weight_history)"""
 
+ROLL_BACK_POOR_WEIGHTS_SQL = """
+WITH poor AS (SELECT DISTINCT run_at FROM weight_run_metrics WHERE cells >= 50 AND r2 < 0),
+     runs AS (SELECT stand_id, time_zone, day_of_week, created_at, max(weight) AS weight,
+                     created_at IN (SELECT run_at FROM poor) AS is_poor
+              FROM stand_weight_history WHERE weight IS NOT NULL AND NOT isnan(weight) GROUP BY ALL),
+     sound AS (SELECT * FROM runs WHERE NOT is_poor QUALIFY row_number() OVER (
+                 PARTITION BY stand_id, time_zone, day_of_week ORDER BY created_at DESC) = 1)
+SELECT n.stand_id, n.time_zone, n.day_of_week, n.weight, s.latitude, s.longitude, n.created_at AS updated_at,
+       (SELECT count(*) FROM runs r
+        WHERE r.is_poor AND r.created_at > n.created_at AND r.stand_id IS NOT DISTINCT FROM n.stand_id
+          AND r.time_zone IS NOT DISTINCT FROM n.time_zone
+          AND r.day_of_week IS NOT DISTINCT FROM n.day_of_week) AS withdrawn_runs
+FROM sound n LEFT JOIN taxi_stands s ON n.stand_id = s.id"""
+
 REFRESH_HISTORY_COORDINATES_SQL = """
 SELECT h.stand_id, h.time_zone, h.day_of_week, h.weight, s.latitude, s.longitude, h.created_at
 FROM stand_weight_history h LEFT JOIN taxi_stands s ON h.stand_id = s.id"""

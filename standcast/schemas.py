@@ -51,6 +51,11 @@ STAND_WEIGHT_HISTORY = _schema(
     ("created_at", TimestampType()),
 )
 
+WEIGHT_RUN_METRICS = _schema(
+    ("run_at", TimestampType()), ("cells", LongType()), ("train_cells", LongType()),
+    ("test_cells", LongType()), ("mae", DoubleType()), ("rmse", DoubleType()), ("r2", DoubleType()),
+)
+
 VIOLATIONS = _schema(
     ("export_file", StringType()), ("line_no", LongType()), ("column_name", StringType()),
     ("reason", StringType()), ("raw_value", StringType()),
@@ -89,6 +94,7 @@ TABLES = {
     "demand_aggregated": TableSpec("demand_aggregated", DEMAND_AGGREGATED),
     "stand_weight": TableSpec("stand_weight", STAND_WEIGHT),
     "stand_weight_history": TableSpec("stand_weight_history", STAND_WEIGHT_HISTORY, "created_at"),
+    "weight_run_metrics": TableSpec("weight_run_metrics", WEIGHT_RUN_METRICS, "run_at"),
     "request_export": TableSpec("request_export", REQUEST_EXPORT),
     "dispatch_export": TableSpec("dispatch_export", DISPATCH_EXPORT),
 }

@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 import duckdb
 
 TABLE_NAMES = ["dispatch_request", "dispatch", "taxi_stands", "stand_weight_history",
-               "request_export", "dispatch_export"]
+               "weight_run_metrics", "request_export", "dispatch_export"]
 
 
 def _norm(v):

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from standcast.plans import (demand, demand_sql, history, history_sql, quality, quality_sql, riders,
+from standcast.plans import (demand, demand_sql, fleet, fleet_sql, history, history_sql, quality, quality_sql, riders,
                              riders_sql, weights, weights_sql)
 from tests.conftest import data_root
 from tests.oracle import assert_matches
@@ -32,6 +32,8 @@ CASES = [
     (demand.pickup_density_grid, demand_sql.PICKUP_DENSITY_GRID_SQL),
     (demand.unserved_stand_demand, demand_sql.UNSERVED_STAND_DEMAND_SQL),
     (demand.stand_trip_flows, demand_sql.STAND_TRIP_FLOWS_SQL),
+    (fleet.fleet_load_by_hour, fleet_sql.FLEET_LOAD_BY_HOUR_SQL),
+    (fleet.stand_car_balance, fleet_sql.STAND_CAR_BALANCE_SQL),
     (riders.rider_trip_attempts, riders_sql.RIDER_TRIP_ATTEMPTS_SQL),
     (quality.distinct_request_rows, quality_sql.DISTINCT_REQUEST_ROWS_SQL),
     (quality.duplicate_row_report, quality_sql.DUPLICATE_ROW_REPORT_SQL),
@@ -43,6 +45,7 @@ CASES = [
     (quality.daily_partition_counts, quality_sql.DAILY_PARTITION_COUNTS_SQL),
     (quality.status_mix_by_day, quality_sql.STATUS_MIX_BY_DAY_SQL),
     (history.restore_weight_snapshot, history_sql.RESTORE_WEIGHT_SNAPSHOT_SQL),
+    (history.roll_back_poor_weights, history_sql.ROLL_BACK_POOR_WEIGHTS_SQL),
     (history.refresh_history_coordinates, history_sql.REFRESH_HISTORY_COORDINATES_SQL),
     (history.compact_weight_history, history_sql.COMPACT_WEIGHT_HISTORY_SQL),
     (history.weight_drift_between_runs, history_sql.WEIGHT_DRIFT_BETWEEN_RUNS_SQL),
