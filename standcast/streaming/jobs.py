@@ -23,9 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from standcast.functions.timebands import time_band
 from standcast.operators.conversion import EXPORT_TABLE, clean_lines, convert_export
-from standcast.operators.demand import demand_events
 from standcast.schemas import TABLES
 from standcast.session import prepare_session, scratch_path
+from standcast.sources.placed_requests import PlacedRequests
 from standcast.sources.tables import read_table, table_exists, table_path, write_load
 
 STREAM_FILES_PER_TRIGGER = 64
@@ -115,23 +115,22 @@ def start_stand_demand(spark: SparkSession, dispatch_source: str, tables: str, o
                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Per-day stand demand kept current as dispatches arrive.
 
-    Each micro-batch of dispatch rows is joined to the stored requests and
-    placed at the nearest stand with the batch demand operator; the batch's
-    counts per (event_date, stand_id, time_zone) are written under its
+    The stand of every stored request is found once; a micro-batch reads only the
+    buckets of its own request ids, and requests stored since the last batch.
+    Its counts per (event_date, stand_id, time_zone) are written under its
     batch_id.  Counts are additive, so the total is the sum over batches and
     a late row simply adds to its own day.
     """
     prepare_session(spark)
-    stream = table_stream(spark, dispatch_source, "dispatch").select(
-        "dispatch_id", "request_id", "created_at")
+    stream = table_stream(spark, dispatch_source, "dispatch").select("request_id", "created_at")
+    requests = PlacedRequests(spark, tables)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        requests = read_table(spark, tables, "dispatch_request",
-                              ["request_id", "start_latitude", "start_longitude"])
-        stands = read_table(spark, tables, "taxi_stands", ["id", "latitude", "longitude"])
-        ev = demand_events(batch, requests, stands)
-        counts = (ev.groupBy(F.to_date("created_at").alias("event_date"), "stand_id", "time_zone")
-                  .agg(F.count(F.lit(1)).alias("demand")))
+        requests.refresh()
+        counts = (requests.of(batch)
+                  .groupBy(F.to_date("created_at").alias("event_date"), "stand_id",
+                           time_band(F.hour("created_at")).alias("time_zone"))
+                  .agg(F.sum("requests").alias("demand")))
         _batch_writer(out)(counts, batch_id)
 
     w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
